@@ -112,7 +112,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read input table ``name`` as a stream of Parquet files with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # A file stream watches a folder; the glob filter keeps it to this table's files.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(base, name))
+    return reader.parquet(base.rstrip("/"))
