@@ -141,8 +141,8 @@ def neighbour_drift(vectors: DataFrame, query: str, k: int = 10, reference_model
             .select("model", "rank", "word", "similarity", F.coalesce("in_full", F.lit(False)).alias("in_full")))
 
 
-def approx_most_similar_all(vectors: DataFrame, k: int = 10, tables: int = 24, bits: int = 6,
-                            window: int = 12, seed: int = 7) -> DataFrame:
+def approx_most_similar_all(vectors: DataFrame, k: int = 10, tables: int = 32, bits: int | None = None,
+                            window: int = 20, seed: int = 7) -> DataFrame:
     """Approximate top-k neighbours of every word by random-hyperplane hashing.
 
     For each of ``tables`` hash tables a word gets a ``bits``-bit sign code
@@ -150,13 +150,16 @@ def approx_most_similar_all(vectors: DataFrame, k: int = 10, tables: int = 24, b
     ordered by one more random projection, and each word is paired with the
     ``window`` words after it in that order, so candidates grow linearly with
     the vocabulary and no bucket emits all of its pairs. Candidate pairs are
-    scored with the exact cosine and ranked per word. The hyperplanes are a
-    small fixed matrix built from ``seed`` on the driver.
+    scored with the exact cosine and ranked per word. By default ``bits`` grows
+    with the vocabulary so that a bucket holds about four windows of words. The
+    hyperplanes are a small fixed matrix built from ``seed`` on the driver.
     """
-    dim_row = vectors.select(F.size("vector").alias("d")).where(F.col("d") > 0).limit(1).collect()
-    if not dim_row:
+    stats = vectors.agg(F.max(F.size("vector")).alias("d"), F.count(F.lit(1)).alias("v")).first()
+    if not stats or not stats["d"]:
         return vectors.sparkSession.createDataFrame([], "word string, rank int, neighbour string, similarity double")
-    d = int(dim_row[0]["d"])
+    d = int(stats["d"])
+    if bits is None:
+        bits = max(1, int(np.floor(np.log2(max(stats["v"], 1) / (4.0 * window)))))
     rng = np.random.default_rng(seed)
     planes = rng.standard_normal((tables, bits + 1, d))
 

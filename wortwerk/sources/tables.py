@@ -112,8 +112,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read input table ``name`` as a stream of Parquet files with its declared schema."""
-    # A file stream watches a folder; the glob filter keeps it to this table's files.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(base, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base.rstrip("/"))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    # A file stream watches a folder; the glob filter keeps it to this table's file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
