@@ -32,8 +32,20 @@ JOBS = {
 }
 
 
+PARTIAL = {"build_cooccurrences_all"}
+
+
 def test_every_sql_file_has_a_job():
-    assert sorted(JOBS) == available()
+    assert sorted(JOBS) == sorted(set(available()) - PARTIAL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cooccurrences_of_whole_corpus(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    df = slice_catalogue.build_cooccurrences(spark, base, ("all",))
+    cols, expected = duckdb_rows(base, reference_sql("build_cooccurrences_all"))
+    assert df.columns == cols
+    assert diff([tuple(r) for r in df.collect()], expected) == ""
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -195,14 +195,12 @@ def build_cooccurrences(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame
             .groupBy(*SENTENCE_KEY, "time", "corpus")
             .agg(F.array_sort(F.collect_list("form")).alias("f"))
             .where(F.size("f") >= 2))
-    # Every unordered pair of a sentence once, x < y in binary order.
-    m = F.size("f")
-    pair_lists = F.transform(F.sequence(F.lit(0), m - 2),
-                             lambda i: F.transform(F.slice("f", i + 2, m - i - 1),
-                                                   lambda y: F.struct(F.col("f")[i].alias("x"), y.alias("y"))))
-    pairs = kept.select("time", "corpus", F.explode(F.flatten(pair_lists)).alias("p"))
-    pair_cell = (pairs.groupBy("time", "corpus", F.col("p.x").alias("word"), F.col("p.y").alias("partner"))
-                 .agg(F.count(F.lit(1)).alias("k")))
+    # Every unordered pair of a sentence once, x < y in binary order: each form is
+    # paired with the forms after it in the sorted array (two plain explodes).
+    firsts = kept.select("time", "corpus", "f", F.posexplode("f").alias("i", "word"))
+    pairs = firsts.select("time", "corpus", "word",
+                          F.explode(F.slice("f", F.col("i") + 2, F.size("f") - F.col("i") - 1)).alias("partner"))
+    pair_cell = pairs.groupBy("time", "corpus", "word", "partner").agg(F.count(F.lit(1)).alias("k"))
     pair_slice = roll_up(pair_cell, catalogue, ["word", "partner"], ["k"], slicings)
 
     a = form_slice.select("slicing", "slice", F.col("form").alias("word"), F.col("df").alias("a"))
