@@ -56,9 +56,44 @@ def test_rerunning_a_batch_changes_nothing(spark, tiny_corpus, scratch):
     meta = spark.read.parquet(f"{tiny_corpus}/text_meta.parquet")
     tokens = spark.read.parquet(f"{tiny_corpus}/corpus_tokens.parquet")
     maintenance.apply_meta_batch(spark, out, tokens, meta)
-    first = spark.read.parquet(f"{out}/ngram_index").collect()
+    first = maintenance.read_index(spark, out).collect()
     maintenance.apply_meta_batch(spark, out, tokens, meta)
-    assert sorted(map(str, spark.read.parquet(f"{out}/ngram_index").collect())) == sorted(map(str, first))
+    assert sorted(map(str, maintenance.read_index(spark, out).collect())) == sorted(map(str, first))
+
+
+def test_merge_that_stops_half_way_is_done_again(spark, tiny_corpus, scratch):
+    out = os.path.join(scratch, "stopped")
+    meta = spark.read.parquet(f"{tiny_corpus}/text_meta.parquet")
+    tokens = spark.read.parquet(f"{tiny_corpus}/corpus_tokens.parquet")
+
+    def stop(changes, folder):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        maintenance.DocumentTable(spark, out).merge(meta, stop)
+    assert maintenance.read_index(spark, out).count() == 0
+    maintenance.apply_meta_batch(spark, out, tokens, meta)
+    assert _same(maintenance.read_index(spark, out), trends.build_ngram_index(spark, tiny_corpus))
+
+
+def test_delimited_files_keep_values(spark, scratch):
+    from wortwerk.sources.delimited import read_delimited, write_delimited
+
+    rows = [(" lead", "trail "), ('a "quoted" one', "tab\there"), ("two\nlines", "null"), ("NA", None), ("a,b", "x")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    for name, sep in (("csv", ","), ("tsv", "\t")):
+        write_delimited(df, os.path.join(scratch, name), sep)
+        assert _same(read_delimited(spark, os.path.join(scratch, name), sep=sep), df)
+    write_delimited(spark.createDataFrame([("", "x")], "a string, b string"), os.path.join(scratch, "empty"))
+    assert [tuple(r) for r in read_delimited(spark, os.path.join(scratch, "empty")).collect()] == [(None, "x")]
+
+
+def test_rows_with_query_terms(spark):
+    from wortwerk.operators.slices import reduce_to_query_terms
+
+    table = spark.createDataFrame([("s", "a b", 1), ("t", "a b", 2), ("s", "ab c", 3), ("s", "c a", 4)], "slice string, ngram string, freq int")
+    kept = reduce_to_query_terms(table, spark.createDataFrame([("a",), ("x",)], "term string"))
+    assert sorted(r.freq for r in kept.collect()) == [1, 2, 4]
 
 
 def test_document_table_versions(spark, tiny_corpus, scratch):

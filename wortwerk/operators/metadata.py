@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 JOINED_COLUMNS = ["doc_id", "corpus", "url", "title", "pub_date", "ingested_at", "n_tokens", "n_sentences",
                   "info_url", "audience", "country", "city", "pub_form"]
+CATALOGUE_ROWS = 100_000
 
 
 def join_metadata(meta: DataFrame, sizes: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Full outer join of metadata and sizes on doc_id, then of the catalogue on corpus.
 
     Rows are taken as given; null keys match nothing; the key columns carry the
-    non-null side's value. The catalogue's url becomes ``info_url``.
+    non-null side's value. The catalogue's url becomes ``info_url``. One corpus
+    may hold a third of all documents, so a catalogue of usual size is broadcast
+    and its unused rows are added afterwards, instead of a shuffle by corpus.
     """
     m = meta.alias("m")
     s = sizes.alias("s")
@@ -21,10 +24,8 @@ def join_metadata(meta: DataFrame, sizes: DataFrame, catalogue: DataFrame) -> Da
         F.coalesce(F.col("m.doc_id"), F.col("s.doc_id")).alias("doc_id"),
         F.col("m.corpus").alias("corpus"), "m.url", "m.title", "m.pub_date", "m.ingested_at",
         "s.n_tokens", "s.n_sentences")
-    info = catalogue.withColumnRenamed("url", "info_url").alias("i")
-    f = first.alias("f")
-    out = f.join(info, F.col("f.corpus") == F.col("i.corpus"), "full").select(
-        "f.doc_id", F.coalesce(F.col("f.corpus"), F.col("i.corpus")).alias("corpus"),
-        "f.url", "f.title", "f.pub_date", "f.ingested_at", "f.n_tokens", "f.n_sentences",
-        "i.info_url", "i.audience", "i.country", "i.city", "i.pub_form")
-    return out.select(*JOINED_COLUMNS)
+    info = catalogue.withColumnRenamed("url", "info_url")
+    info = F.broadcast(info) if info.count() <= CATALOGUE_ROWS else info
+    known = first.join(info, "corpus", "left")
+    unused = info.join(known.select("corpus").distinct(), "corpus", "left_anti")
+    return known.select(*JOINED_COLUMNS).unionByName(unused, allowMissingColumns=True).select(*JOINED_COLUMNS)

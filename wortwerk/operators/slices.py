@@ -222,14 +222,12 @@ def reduce_to_query_terms(table: DataFrame, terms: DataFrame, text_col: str = "n
                           term_col: str = "term") -> DataFrame:
     """Rows whose space-separated ``text_col`` holds at least one of the terms exactly.
 
-    Written as an equi-join on the exploded words followed by a distinct row id,
-    never as a pattern join.
+    The texts that hold a term are found once per distinct text by an equi-join on their words.
     """
-    with_id = table.withColumn("_rid", F.monotonically_increasing_id())
-    words = with_id.select("_rid", F.explode(F.split(text_col, " ")).alias("_w"))
+    words = table.select(text_col).distinct().withColumn("_w", F.explode(F.split(text_col, " ")))
     hits = (words.join(terms.select(F.col(term_col).alias("_w")).distinct(), "_w", "left_semi")
-            .select("_rid").distinct())
-    return with_id.join(hits, "_rid", "left_semi").drop("_rid")
+            .select(text_col).distinct())
+    return table.join(hits, text_col, "left_semi").select(*table.columns)
 
 
 def basic_stats_select(basic: DataFrame, params: Sequence[str] = ("tokens", "sentences", "documents")) -> DataFrame:

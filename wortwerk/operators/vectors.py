@@ -141,46 +141,38 @@ def neighbour_drift(vectors: DataFrame, query: str, k: int = 10, reference_model
             .select("model", "rank", "word", "similarity", F.coalesce("in_full", F.lit(False)).alias("in_full")))
 
 
-def approx_most_similar_all(vectors: DataFrame, k: int = 10, tables: int = 32, bits: int | None = None,
-                            window: int = 20, seed: int = 7) -> DataFrame:
-    """Approximate top-k neighbours of every word by random-hyperplane hashing.
-
-    For each of ``tables`` hash tables a word gets a ``bits``-bit sign code
-    from random hyperplanes. Inside a bucket (table, code) the words are
-    ordered by one more random projection, and each word is paired with the
-    ``window`` words after it in that order, so candidates grow linearly with
-    the vocabulary and no bucket emits all of its pairs. Candidate pairs are
-    scored with the exact cosine and ranked per word. By default ``bits`` grows
-    with the vocabulary so that a bucket holds about four windows of words. The
-    hyperplanes are a small fixed matrix built from ``seed`` on the driver.
-    """
-    stats = vectors.agg(F.max(F.size("vector")).alias("d"), F.count(F.lit(1)).alias("v")).first()
-    if not stats or not stats["d"]:
-        return vectors.sparkSession.createDataFrame([], "word string, rank int, neighbour string, similarity double")
-    d = int(stats["d"])
-    if bits is None:
-        bits = max(1, int(np.floor(np.log2(max(stats["v"], 1) / (4.0 * window)))))
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits + 1, d))
+def most_similar_all(vectors: DataFrame, k: int = 10, block_words: int = 2000) -> DataFrame:
+    """The k nearest neighbours of every word, by exact cosine.
 
-    v = with_norms(vectors.select("word", "vector"))
-    codes = []
-    for t in range(tables):
-        projs = [dot(F.col("vector"), F.array(*[F.lit(float(x)) for x in planes[t, b]])) for b in range(bits + 1)]
-        code = sum((F.when(projs[b] >= 0, F.lit(1 << b)).otherwise(F.lit(0)) for b in range(bits)), F.lit(0))
-        codes.append(F.struct(F.lit(t).alias("t"), code.alias("code"), projs[bits].alias("order")))
-    hashed = v.select("word", F.explode(F.array(*codes)).alias("h"))
-    w = Window.partitionBy("h.t", "h.code").orderBy(F.col("h.order"), F.col("word"))
-    nxt = hashed.select("word", *[F.lead("word", i).over(w).alias(f"n{i}") for i in range(1, window + 1)])
-    pairs = nxt.select("word", F.explode(F.array(*[F.col(f"n{i}") for i in range(1, window + 1)])).alias("other")) \
-        .where(F.col("other").isNotNull())
-    both = pairs.unionByName(pairs.select(F.col("other").alias("word"), F.col("word").alias("other"))) \
-        .where(F.col("word") != F.col("other")).distinct()
-    a = v.select("word", F.col("vector").alias("va"), F.col("norm").alias("na"))
-    b = v.select(F.col("word").alias("other"), F.col("vector").alias("vb"), F.col("norm").alias("nb"))
-    scored = both.join(a, "word").join(b, "other").select(
-        "word", F.col("other").alias("neighbour"),
-        cosine(F.col("va"), F.col("vb"), F.col("na"), F.col("nb")).alias("similarity"))
+    The words are dealt into parts of about ``block_words``. Each pair of parts is one matrix product in a task of its
+    own, which passes on only the best k per word, so memory and output grow with the vocabulary and not with its
+    square. Ties go by word; a word that comes twice counts once; zero vectors have similarity 0 with all.
+    """
+    words = vectors.where(F.size("vector") > 0).select("word", "vector").dropDuplicates(["word"])
+    parts = max(1, -(-words.count() // block_words))
+    part = F.pmod(F.xxhash64("word"), F.lit(parts))
+    others = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    asking = words.select(part.alias("i"), others.alias("j"), "word", "vector", F.lit(True).alias("asks"))
+    asked = words.select(others.alias("i"), part.alias("j"), "word", "vector", F.lit(False).alias("asks"))
+
+    def best(block: pd.DataFrame) -> pd.DataFrame:
+        sides = []
+        for asks in (True, False):
+            side = block[block["asks"] == asks].sort_values("word")
+            x = np.array(side["vector"].tolist(), dtype=float).reshape(len(side), -1)
+            length = np.sqrt((x * x).sum(axis=1))
+            sides.append((side["word"].to_numpy(), x / np.where(length > 0, length, 1)[:, None]))
+        (names, x), (found, y) = sides
+        if not len(names) or not len(found):
+            return pd.DataFrame({"word": [], "neighbour": [], "similarity": []})
+        cosines = x @ y.T
+        cosines[names[:, None] == found[None, :]] = -np.inf
+        order = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+        out = pd.DataFrame({"word": np.repeat(names, order.shape[1]), "neighbour": found[order].ravel(),
+                            "similarity": np.take_along_axis(cosines, order, axis=1).ravel()})
+        return out[np.isfinite(out["similarity"])]
+
+    scored = asking.unionByName(asked).groupBy("i", "j").applyInPandas(best, "word string, neighbour string, similarity double")
     ranked = top_k_per_group(scored, ["word"], [F.col("similarity").desc(), F.col("neighbour").asc()], k)
     return ranked.select("word", F.col("rank").cast("int"), "neighbour", "similarity")
 

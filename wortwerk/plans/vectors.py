@@ -43,4 +43,4 @@ def neighbour_drift(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_most_similar_all(spark: SparkSession, base: str) -> DataFrame:
-    return vec.approx_most_similar_all(model_vectors(spark, base), 10)
+    return vec.most_similar_all(model_vectors(spark, base), 10)

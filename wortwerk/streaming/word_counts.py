@@ -3,11 +3,10 @@
 The metadata table is read as a stream. Each micro-batch is merged into a
 document table (latest version per document); documents whose effective
 date changed move their unigram counts from the old date to the new one, so a
-late or re-ingested document is never counted twice and never dropped. The
-counts table is rewritten only for the dates a batch touches. The streaming
-checkpoint records which input files were processed, and the merges are
-idempotent, so a restart after a stop neither loses nor double-counts
-documents.
+late or re-ingested document is never counted twice and never dropped.
+Documents and counts change together, once both are written, and the streaming
+checkpoint records which input files were processed, so a restart after a stop
+at any point neither loses nor double-counts documents.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wortwerk.functions.text import clean_form
-from wortwerk.plans.maintenance import DocumentTable, _exists, _replace
+from wortwerk.plans.maintenance import DocumentTable, add_delta
 from wortwerk.session import scratch_path
 from wortwerk.sources.tables import read_stream_table, read_table
 
@@ -39,35 +38,21 @@ def word_count_delta(tokens: DataFrame, changes: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("c") * F.col("mv.sign")).cast("long").alias("freq")))
 
 
-def merge_counts(spark: SparkSession, counts_path: str, delta: DataFrame) -> None:
-    """Add a delta to the written counts, rewriting only the touched dates; zero counts are removed."""
-    delta = delta.where(F.col("freq") != 0).checkpoint(eager=True)
-    dates = delta.select("date").distinct()
-    if _exists(spark, counts_path):
-        current = spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
-        touched = current.join(F.broadcast(dates), "date", "left_semi")
-        untouched = current.join(F.broadcast(dates), "date", "left_anti")
-    else:
-        touched = untouched = spark.createDataFrame([], COUNTS_SCHEMA)
-    merged = (touched.unionByName(delta).groupBy("date", "word").agg(F.sum("freq").cast("long").alias("freq"))
-              .where(F.col("freq") != 0))
-    _replace(untouched.unionByName(merged), counts_path)
-
-
 def start_daily_word_counts(spark: SparkSession, base: str, out_dir: str, available_now: bool = True):
     """Start the stream over text_meta; returns the StreamingQuery.
 
-    Output below ``out_dir``: ``counts`` (date, word, freq), ``documents`` (the
-    merged document table) and ``_checkpoint`` (the stream's progress).
+    Output below ``out_dir``: ``states`` (documents and counts, for
+    ``read_word_counts``) and ``_checkpoint`` (the stream's progress).
     """
     out = out_dir.rstrip("/")
     tokens = read_table(spark, base, "corpus_tokens")
-    docs = DocumentTable(spark, f"{out}/documents")
-    counts_path = f"{out}/counts"
+    docs = DocumentTable(spark, f"{out}/states")
+
+    def count(changes: DataFrame, folder: str) -> None:
+        add_delta(docs.table("counts", COUNTS_SCHEMA), word_count_delta(tokens, changes)).write.parquet(f"{folder}/counts")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = docs.merge(batch)
-        merge_counts(spark, counts_path, word_count_delta(tokens, changes))
+        docs.merge(batch, count)
 
     stream = read_stream_table(spark, base, "text_meta", max_files=1)
     writer = (stream.writeStream.foreachBatch(merge_batch)
@@ -81,7 +66,9 @@ def stream_daily_word_counts(spark: SparkSession, base: str, out_dir: str | None
     out = (out_dir or scratch_path(spark, "daily_word_counts")).rstrip("/")
     q = start_daily_word_counts(spark, base, out, available_now=True)
     q.awaitTermination()
-    path = f"{out}/counts"
-    if _exists(spark, path):
-        return spark.read.schema(COUNTS_SCHEMA).parquet(path)
-    return spark.createDataFrame([], COUNTS_SCHEMA)
+    return read_word_counts(spark, out)
+
+
+def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current (date, word, freq) below ``out_dir``."""
+    return DocumentTable(spark, f"{out_dir.rstrip('/')}/states").table("counts", COUNTS_SCHEMA)
