@@ -20,13 +20,13 @@ PLACE_BITS = 24      # of a window's sort key, for its place in the text; the re
 LEAST_WORDS = 50
 MOST_REPEATED = 50   # percent of the words in repeated windows
 KEEP_FROM = 0.5
-ROUNDS = 20
+ROUNDS = 8           # where only one rule speaks, more rounds would slowly forget its first guess
 PRIOR_GOOD = 0.9
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouts", "n_stops"]
 #: How often a rule votes good and bad, on good and on bad documents, before the first round. A bad vote starts as
 #: nearly certain; a rule that others contradict loses weight in later rounds.
 FIRST_GUESS = {"good": (0.6, 0.0001), "bad": (0.4, 0.3)}
-GUESS_ROWS = 5       # documents that the first guess weighs as much as, in every round
+GUESS_ROWS = 0.5     # documents that the first guess weighs as much as, in every round
 
 
 def _zip(*arrays: Column) -> Column:

@@ -131,7 +131,13 @@ def _signatures(docs: DataFrame) -> DataFrame:
             .mapInArrow(sign, "doc_id long, key_a long, key_b long, sketches array<long>, bins binary, shingles binary"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _picked(signed: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """One payload column of the given documents alone, stored, so that no join moves that of all."""
+    chosen = signed.join(small(stored(ids.distinct(), "picked-ids")), "doc_id", "left_semi")
+    return stored(chosen.dropDuplicates(["doc_id", "key_a", "key_b"]).select("doc_id", column), "picked-texts")
+
+
+def _verified(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingles align."""
     def align(batches):
         for batch in batches:
@@ -139,7 +145,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    of = texts.select("doc_id", "shingles")
+    ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id")))
+    of = _picked(signed, ids, "shingles")
     return (pairs.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b").select("a", "b", "of_a", "of_b")
             .mapInArrow(align, "a long, b long"))
 
@@ -169,24 +176,26 @@ def link_texts(docs: DataFrame) -> DataFrame:
     id have no result, and an id that comes with several texts joins their components.
     """
     signed = stored(_signatures(docs), "text-signatures")
-    distinct = stored(signed.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")), "distinct-texts")
-    copies = (signed.select("doc_id", "key_a", "key_b").join(distinct.where("n > 1"), ["key_a", "key_b"])
+    distinct = stored(signed.groupBy("key_a", "key_b").agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("sketches").alias("sketches"),
+        F.first(F.length("shingles") > 0).alias("has_words")), "distinct-texts")
+    copies = (signed.select("doc_id", "key_a", "key_b").join(distinct.where("n > 1").select("key_a", "key_b", "first"), ["key_a", "key_b"])
               .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    texts = (signed.join(distinct.select("key_a", "key_b", F.col("first").alias("doc_id")), ["key_a", "key_b", "doc_id"], "left_semi")
-             .where(F.length("shingles") > 0).dropDuplicates(["doc_id"]))
 
-    members = texts.select("doc_id", F.explode(F.array_distinct("sketches")).alias("sketch"))
+    members = distinct.where("has_words").select(F.col("first").alias("doc_id"), F.explode("sketches").alias("sketch")).distinct()
     groups = members.groupBy("sketch").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(members.join(groups, "sketch"), "sketch-groups")
-    pairs = members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(pairs, texts), "text-links")
+    pairs = stored(members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "text-pairs")
+    links = stored(_verified(pairs, signed), "text-links")
 
-    placed = members.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "sketch", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    placed = stored(members.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "sketch", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-texts")
     open_groups = placed.groupBy("sketch").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    left = placed.join(open_groups.select("sketch"), "sketch", "left_semi").join(texts.select("doc_id", "bins"), "doc_id")
-    rest = compare_in_blocks(left, ["sketch"], "doc_id", ["component", "bins"], _could_align, "a long, b long").distinct()
-    links = links.unionByName(_verified(stored(rest, "text-pairs"), texts)).unionByName(copies)
+    left = stored(placed.join(open_groups.select("sketch"), "sketch", "left_semi"), "open-groups")
+    left = left.join(_picked(signed, left.select("doc_id"), "bins"), "doc_id")
+    rest = stored(compare_in_blocks(left, ["sketch"], "doc_id", ["component", "bins"], _could_align, "a long, b long").distinct(),
+                  "text-pairs")
+    links = links.unionByName(_verified(rest, signed)).unionByName(copies)
 
     component = F.coalesce("component", "doc_id")
     ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
