@@ -197,6 +197,22 @@ def test_near_copies(spark, odd_docs):
     assert link_texts(docs.limit(0)).count() == 0
 
 
+def test_near_copies_equal_brute_force_where_texts_share_a_passage(spark):
+    passage, texts = words_of(7, 60), []
+    for k in range(12):
+        own = words_of(100 + k, 25)
+        for step in range(6):  # each text differs from the one before it by four words at its end
+            texts.append([*passage, *own[:25 - 4 * step], *words_of(1000 * k + step, 4 * step)])
+    shingles = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    smallest = list(range(len(texts)))
+    for _ in texts:
+        for a, of_a in enumerate(shingles):
+            smallest[a] = min(smallest[b] for b, of_b in enumerate(shingles) if len(of_a & of_b) >= 0.8 * len(of_a | of_b))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in link_texts(docs).collect()} == dict(enumerate(smallest))
+    assert 1 < len(set(smallest)) < len(texts)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.repeat(rng.normal(size=(60, 16)), 3, axis=0) + rng.normal(size=(180, 16)) * 0.04

@@ -116,25 +116,22 @@ def _signatures(docs: DataFrame) -> DataFrame:
         for part in small_batches(batches, "text", 2_000_000):
             shingles, bounds, keys = labelled_shingles(part.column("text"))
             sketches = order_sketches(shingles, bounds)
-            row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            bins = np.bincount(row * BINS + (shingles % np.uint64(BINS)).astype(np.int64), minlength=part.num_rows * BINS)
             short = shingles.astype(np.uint32).tobytes()
             packed = [short[4 * a:4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             offsets = pa.array(np.arange(part.num_rows + 1) * SKETCHES, pa.int32())
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "key_a": keys[:, 0], "key_b": keys[:, 1],
                 "sketches": pa.ListArray.from_arrays(offsets, pa.array(sketches.ravel())),
-                "bins": pa.array([x.tobytes() for x in bins.astype(np.int32).reshape(-1, BINS)], pa.binary()),
                 "shingles": pa.array(packed, pa.binary())})
 
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(sign, "doc_id long, key_a long, key_b long, sketches array<long>, bins binary, shingles binary"))
+            .mapInArrow(sign, "doc_id long, key_a long, key_b long, sketches array<long>, shingles binary"))
 
 
-def _picked(signed: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """One payload column of the given documents alone, stored, so that no join moves that of all."""
+def _picked(signed: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
+    """Payload columns of the given documents alone, stored, so that no join moves those of all."""
     chosen = signed.join(small(stored(ids.distinct(), "picked-ids")), "doc_id", "left_semi")
-    return stored(chosen.dropDuplicates(["doc_id", "key_a", "key_b"]).select("doc_id", column), "picked-texts")
+    return stored(chosen.dropDuplicates(["doc_id", "key_a", "key_b"]).select("doc_id", *columns), "picked-texts")
 
 
 def _verified(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -151,20 +148,30 @@ def _verified(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             .mapInArrow(align, "a long, b long"))
 
 
-def _could_align(block: pa.Table, pairs: np.ndarray) -> pa.RecordBatch | None:
-    """Pairs of different components whose shingle counts allow the least similarity."""
-    component, ids = block.column("component").to_numpy(), block.column("doc_id").to_numpy()
-    bins = np.frombuffer(b"".join(block.column("bins").to_pylist()), np.int32).reshape(-1, BINS)
+def _link_across(block: pa.Table, pairs: np.ndarray) -> pa.RecordBatch | None:
+    """Aligned pairs that join the block's components; fewer than its rows, since joined components need no more.
+
+    A pair that shares several sketches is tried under the first of them alone, and only if its shingle counts allow
+    the least similarity.
+    """
+    component, ids = block.column("component").to_numpy().copy(), block.column("doc_id").to_numpy()
+    sketch = block.column("sketch")[0].as_py()
+    sketches = block.column("sketches").combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+    shingles = [np.frombuffer(x, np.uint32) for x in block.column("shingles").to_pylist()]
+    bins = np.array([np.bincount(x % BINS, minlength=BINS) for x in shingles])
     sizes = bins.sum(1)
     needed = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
     found = []
     for row in range(len(ids)):
         other = np.flatnonzero(pairs[row] & (component != component[row]))
+        shared = sketches[other] == sketches[row]
+        other = other[shared.any(1) & (sketches[row][shared.argmax(1)] == sketch)]
         common = np.minimum(bins[other], bins[row]).sum(1)
-        other = other[common >= needed * (sizes[other] + sizes[row])]
-        found.append((np.full(len(other), ids[row]), ids[other]))
-    a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-    return pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)}) if len(a) else None
+        for k in other[common >= needed * (sizes[other] + sizes[row])]:
+            if component[k] != component[row] and aligned_similarity(shingles[row], shingles[k]) >= LEAST_SIMILARITY:
+                found.append((ids[row], ids[k]))
+                component[component == component[k]] = component[row]
+    return pa.record_batch(dict(zip("ab", np.array(found).T, strict=True))) if found else None
 
 
 def link_texts(docs: DataFrame) -> DataFrame:
@@ -172,7 +179,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
 
     Within each group of candidates all are first aligned with the smallest, which settles groups of copies in
     linear work. Where a group still holds several components, every pair across them is tried, in blocks, unless its
-    shingle counts rule it out. Equal texts are near copies, empty ones too. Null texts stay alone, rows with a null
+    shingle counts rule it out or earlier pairs have joined its components. Equal texts are near copies, empty ones too. Null texts stay alone, rows with a null
     id have no result, and an id that comes with several texts joins their components.
     """
     signed = stored(_signatures(docs), "text-signatures")
@@ -192,10 +199,9 @@ def link_texts(docs: DataFrame) -> DataFrame:
         "sketch", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-texts")
     open_groups = placed.groupBy("sketch").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     left = stored(placed.join(open_groups.select("sketch"), "sketch", "left_semi"), "open-groups")
-    left = left.join(_picked(signed, left.select("doc_id"), "bins"), "doc_id")
-    rest = stored(compare_in_blocks(left, ["sketch"], "doc_id", ["component", "bins"], _could_align, "a long, b long").distinct(),
-                  "text-pairs")
-    links = links.unionByName(_verified(rest, signed)).unionByName(copies)
+    left = left.join(_picked(signed, left.select("doc_id"), "sketches", "shingles"), "doc_id")
+    across = compare_in_blocks(left, ["sketch"], "doc_id", ["sketch", "component", "sketches", "shingles"], _link_across, "a long, b long")
+    links = links.unionByName(across).unionByName(copies)
 
     component = F.coalesce("component", "doc_id")
     ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
