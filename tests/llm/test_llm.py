@@ -216,12 +216,14 @@ def test_near_copies_equal_brute_force_where_texts_share_a_passage(spark):
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.repeat(rng.normal(size=(60, 16)), 3, axis=0) + rng.normal(size=(180, 16)) * 0.04
+    x = np.concatenate((x, np.repeat(x[[4, 90]], 10, axis=0)))  # equal vectors
     rows = [(k, [float(v) for v in row]) for k, row in enumerate(x)]
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (None, rows[0][1])]
     got = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     expected = (unit @ unit.T >= 0.95).sum(1) - 1
-    assert [got[k].n_links for k in range(180)] == expected.tolist()
+    assert [got[k].n_links for k in range(len(x))] == expected.tolist()
+    assert all(got[k].component_id == 4 - 4 % 3 + min(np.flatnonzero(unit[3:6] @ unit[4] >= 0.95)) for k in range(180, 190))
     assert all(got[k].kept and got[k].n_links == 0 for k in (900, 901, 902, 903, None))
 
 

@@ -2,7 +2,7 @@
 
 Random projections of the normalised vectors, cut into steps, give each vector a bucket in several tables; vectors
 that are close share a bucket in some table nearly always. Cosines within buckets link vectors, links form
-components, and cosines within components count every vector's links.
+components, and cosines within components count every vector's links. Equal vectors are compared once, with their number.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wortwerk.llm.groups import compare_in_blocks, components
-from wortwerk.llm.tables import stored
+from wortwerk.llm.tables import small, stored
 from wortwerk.llm.text_arrays import mix
 
 LEAST_COSINE = 0.95
@@ -97,8 +97,8 @@ def _link_stars(block: pa.Table, pairs: np.ndarray) -> pa.RecordBatch | None:
 
 
 def _count_links(block: pa.Table, pairs: np.ndarray) -> pa.RecordBatch | None:
-    linked = _linked(block, pairs)
-    return pa.record_batch({"vec_id": block.column("vec_id").to_numpy(), "n": (linked.sum(0) + linked.sum(1)).astype(np.int64)})
+    linked, copies = _linked(block, pairs), block.column("copies").to_numpy()
+    return pa.record_batch({"vec_id": block.column("vec_id").to_numpy(), "n": copies @ linked + linked @ copies})
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -109,15 +109,19 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     link. A repeated row counts once as a link and returns as often as it came. Every link reported is exact; one
     at the very threshold may be missed with a chance of about a tenth, unless other links join its component.
     """
-    units = stored(_usable(vectors).dropDuplicates(["vec_id"]), "unit-vectors")
-    buckets = stored(_buckets(units), "vector-buckets")
+    usable = stored(_usable(vectors).dropDuplicates(["vec_id"]), "unit-vectors")
+    units = stored(usable.groupBy("width", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    buckets = stored(_buckets(units.select("vec_id", "width", "unit")), "vector-buckets")
     shared = buckets.groupBy("width", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    near = buckets.join(shared, ["width", "bucket"], "left_semi").join(units.drop("width"), "vec_id")
+    near = buckets.join(shared, ["width", "bucket"], "left_semi").join(units.select("vec_id", "unit"), "vec_id")
     found = components(compare_in_blocks(near, ["width", "bucket"], "vec_id", ["unit"], _link_stars, "a long, b long"))
     found = stored(found.withColumnRenamed("id", "vec_id"), "vector-components")
-    counts = (compare_in_blocks(found.join(units, "vec_id"), ["component"], "vec_id", ["unit"], _count_links, "vec_id long, n long")
+    counts = (compare_in_blocks(found.join(units, "vec_id"), ["component"], "vec_id", ["unit", "copies"], _count_links, "vec_id long, n long")
               .groupBy("vec_id").agg(F.sum("n").alias("n")))
-    of = found.join(counts, "vec_id", "left")
+    linked = stored(units.join(found, "vec_id", "left").join(counts, "vec_id", "left").where("copies > 1 OR n > 0").select(
+        F.md5("unit").alias("digest"), F.coalesce("component", "vec_id").alias("component"),
+        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n")), "linked-vectors")
+    of = usable.select("vec_id", F.md5("unit").alias("digest")).join(small(linked), "digest").drop("digest")
     component = F.coalesce("component", "vec_id")
     return (vectors.select("vec_id").join(of, "vec_id", "left")
             .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.cast("long").alias("component_id"),
