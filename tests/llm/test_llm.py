@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,7 +24,7 @@ from wortwerk.llm.quality_rules import judge_quality, text_measures
 from wortwerk.llm.secret_scan import RULES, Scanner, compile_rules, mask_secrets, scan_secrets
 from wortwerk.llm.sentence_pieces import PieceCoder, Pieces, decode_pieces, encode_pieces, load_pieces
 from wortwerk.llm.source_mix import mix_sources, repeated
-from wortwerk.llm.text_dedup import drop_near_copies, link_texts
+from wortwerk.llm.text_dedup import _link_across, aligned_similarity, drop_near_copies, labelled_shingles, link_texts, order_sketches
 from wortwerk.llm.token_counts import CountedText, TokenCounter, count_edited
 from wortwerk.llm.toxicity import fit_toxicity, score_toxicity
 from wortwerk.llm.line_quality import fit_line_field, score_quality
@@ -213,6 +214,20 @@ def test_near_copies_equal_brute_force_where_texts_share_a_passage(spark):
     assert 1 < len(set(smallest)) < len(texts)
 
 
+def test_texts_at_exactly_the_least_similarity_are_near_copies(spark):
+    words = [f"w{k}" for k in range(39)]
+    texts = [" ".join(words), " ".join(words[:32])]  # 35 and 28 shingles, 28 in common
+    assert aligned_similarity(np.arange(35), np.arange(28)) == 0.8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in link_texts(docs).collect()] == [0, 0]
+    shingles, bounds, _ = labelled_shingles(pa.array(texts))
+    sketches = order_sketches(shingles, bounds)
+    shared = sketches[0][sketches[0] == sketches[1]][0]
+    block = pa.table({"doc_id": [0, 1], "component": [0, 1], "sketch": [shared] * 2, "sketches": sketches.tolist(),
+                      "shingles": [shingles[a:b].astype(np.uint32).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]})
+    assert _link_across(block, np.array([[False, True], [False, False]])).num_rows == 1
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.repeat(rng.normal(size=(60, 16)), 3, axis=0) + rng.normal(size=(180, 16)) * 0.04

@@ -25,6 +25,7 @@ LEAST_SIMILARITY = 0.8
 SKETCHES = 16      # two documents at the least similarity share none of them once in 80,000 cases
 SMALLEST = 3       # shingles per sketch
 BINS = 128         # of the shingle counts that bound an alignment from above
+ROUNDING = 1e-6    # taken from a least number of common shingles, so that exactly the least similarity is reached
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,7 +93,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILA
     No shingle repeats within a text, so the best alignment is the longest run of common shingles that ascends in
     both. The band holds every alignment that reaches ``least``.
     """
-    needed = least / (1 + least) * (len(a) + len(b))
+    needed = least / (1 + least) * (len(a) + len(b)) - ROUNDING
     if min(len(a), len(b)) < needed:
         return 0.0
     _, in_a, in_b = np.intersect1d(a, b, return_indices=True)
@@ -167,7 +168,7 @@ def _link_across(block: pa.Table, pairs: np.ndarray) -> pa.RecordBatch | None:
         shared = sketches[other] == sketches[row]
         other = other[shared.any(1) & (sketches[row][shared.argmax(1)] == sketch)]
         common = np.minimum(bins[other], bins[row]).sum(1)
-        for k in other[common >= needed * (sizes[other] + sizes[row])]:
+        for k in other[common >= needed * (sizes[other] + sizes[row]) - ROUNDING]:
             if component[k] != component[row] and aligned_similarity(shingles[row], shingles[k]) >= LEAST_SIMILARITY:
                 found.append((ids[row], ids[k]))
                 component[component == component[k]] = component[row]
