@@ -228,6 +228,16 @@ def test_texts_at_exactly_the_least_similarity_are_near_copies(spark):
     assert _link_across(block, np.array([[False, True], [False, False]])).num_rows == 1
 
 
+def test_isolated_vectors_near_the_least_cosine_are_linked(spark):
+    rng = np.random.default_rng(8)
+    a, b = np.linalg.qr(rng.normal(size=(400, 64, 2)))[0].transpose(2, 0, 1)
+    cosine = rng.uniform(0.9501, 0.96, (400, 1))
+    x = np.stack((a, cosine * a + np.sqrt(1 - cosine ** 2) * b), 1).reshape(800, 64)
+    rows = [(k, row.tolist()) for k, row in enumerate(x)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (1, k - k % 2) for k in range(800)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.repeat(rng.normal(size=(60, 16)), 3, axis=0) + rng.normal(size=(180, 16)) * 0.04

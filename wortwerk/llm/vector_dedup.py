@@ -17,9 +17,9 @@ from wortwerk.llm.tables import small, stored
 from wortwerk.llm.text_arrays import mix
 
 LEAST_COSINE = 0.95
-TABLES = 40
-PROJECTIONS = 10   # per table
-STEP = 1.0         # width of a projection's steps; two vectors at the least cosine lie 0.32 apart
+TABLES = 90        # two vectors at the least cosine share no bucket once in 4,000 cases
+PROJECTIONS = 18   # per table
+STEP = 2.0         # width of a projection's steps; two vectors at the least cosine lie 0.32 apart
 SEED = 11
 
 
@@ -107,7 +107,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     Links join different ids whose cosine is at least 0.95, whatever else the rows hold. Vectors that are null,
     zero, or hold null or non-finite numbers have no links, and so have null ids; vectors of different widths never
     link. A repeated row counts once as a link and returns as often as it came. Every link reported is exact; one
-    at the very threshold may be missed with a chance of about a tenth, unless other links join its component.
+    at the very threshold may be missed with a chance of 1 in 4,000, unless other links join its component.
     """
     usable = stored(_usable(vectors).dropDuplicates(["vec_id"]), "unit-vectors")
     units = stored(usable.groupBy("width", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
