@@ -155,6 +155,18 @@ def test_scores_of_odd_rows(spark, odd_docs):
             assert scored.count() == odd_docs.count() and scored.where("score BETWEEN 0 AND 1").count() == odd_docs.count()
 
 
+def test_toxic_words_outside_the_sample_count(spark):
+    # Made-up insults, each too rare for a sample of eight documents.
+    rows = [(k, " ".join(words_of(k, 20)) + (f" {'qy' if k % 20 else 'zu'}bold" if k % 10 == 0 else ""), int(k % 10 == 0)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), fit_rows=8)
+    labelled = docs.where("crc32(cast(cast(doc_id AS string) AS binary)) % 4 <> 2")
+    for insult in ("qybold", "zubold"):
+        counted = models.words.where(F.col("word") == f" {insult} ".encode()).join(models.evidence, "hash").first()
+        n = labelled.where(F.col("text").contains(insult)).count()
+        assert (counted.seen, counted.ordinary, counted.toxic) == (20, 0, n) and counted.evidence > 0
+
+
 # Secrets --------------------------------------------------------------------------------------
 
 @settings(max_examples=200, deadline=None)

@@ -1,14 +1,14 @@
 """Toxicity scores from two Kneser-Ney letter models, one of toxic and one of ordinary documents.
 
 A word's likelihood is built up byte by byte, each byte given up to ``ORDER - 1`` bytes before it. One
-Kneser-Ney model over both classes supplies the shared counts; each class departs from it only as far as its
+Kneser-Ney model over all documents supplies the shared probabilities; each class departs from it only as far as its
 own counts go, so an expression that is rare in either class says little. Letters instead of whole words
-catch an abusive stem in any of its forms. No context crosses a word, so a batch scores each distinct word once.
+catch an abusive stem in any of its forms. No context crosses a word, so each distinct word is scored once. Spark
+counts the words and the byte sequences, so the models grow with the documents and no machine holds them whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,182 +17,205 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wortwerk.llm.labels import fit_logistic, labelled_sample, logistic
-from wortwerk.llm.text_arrays import joined_bytes, letter_codes, mix, small_batches, word_spans
+from wortwerk.llm.labels import fit_logistic, held_out, labelled_sample
+from wortwerk.llm.tables import small, stored
+from wortwerk.llm.text_arrays import joined_bytes, letter_codes, small_batches, word_spans
 
-ORDER = 8
+ORDER = 8         # bytes of a sequence, which are packed into one number
+SHORT = 3         # bytes of the sequences that are scored in one place; UTF-8 allows less than a million of them
 DISCOUNT = 0.9
 PRIOR = 100.0     # weight of the shared model against a class's own counts
 EVIDENCE = 1.0    # log-likelihood ratio from which a word counts
-FIT_ROWS = 8_000  # labelled documents that the models and the scale are fitted on, at most
+FIT_ROWS = 8_000  # labelled documents of which a quarter fits the scale, at most
+MARKS = 22        # leading bits of a word's hash by which words without evidence are passed over
+SPACE = 32
+#: Documents that hold a word or sequence: all, ordinary and toxic ones, and these two without those that fit the scale.
+COUNTS = ["seen", "ordinary", "toxic", "ordinary_apart", "toxic_apart"]
 
 
 @dataclass
 class LetterModels:
-    """Byte sequences of both classes, by sorted hash; all counts end with a row of zeros for unseen ones."""
+    """Counts of the words of ``docs``, the words that speak for toxicity, and the scale."""
 
-    keys: np.ndarray
-    first: np.ndarray     # where the keys with given leading bits start
-    seen: np.ndarray      # documents with a word that holds the sequence, ordinary and toxic
-    followed: np.ndarray  # sum of `seen` over the sequences that are one byte longer
-    kinds: np.ndarray     # number of these longer sequences
-    scale: np.ndarray     # from the mean evidence of a document to a probability
+    docs: DataFrame
+    words: DataFrame     # hash, word and COUNTS
+    evidence: DataFrame  # hash, and the evidence beyond EVIDENCE with and without the documents that fit the scale
+    scale: np.ndarray    # from the mean evidence of a document to a probability
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of each hash."""
-        top = (hashes >> np.uint64(43)).astype(np.int64)
-        at, stop = self.first[top], self.first[top + 1]
-        while (behind := (at < stop) & (self.keys[at] < hashes)).any():
-            at = at + behind
-        return np.where((at < stop) & (self.keys[at] == hashes), at, len(self.seen) - 1)
 
-
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the distinct words with a space on each side, their starts, and each text's words as indexes.
 
-    Returns (bytes, starts, index of every word in reading order, n + 1 offsets of the texts among them).
+    Returns (bytes, starts, hashes, index of every word in reading order, n + 1 offsets of the texts among them).
     """
     raw, offsets = joined_bytes(pc.utf8_lower(texts))
     starts, stops, hashes, bounds = word_spans(raw, offsets, letter_codes())
-    _, first, index = np.unique(hashes, return_index=True, return_inverse=True)
+    unique, first, index = np.unique(hashes, return_index=True, return_inverse=True)
     sizes = stops[first] - starts[first]
     new = np.cumsum(sizes + 2) - sizes - 2
-    out = np.full(int((sizes + 2).sum()), 32, np.uint8)
+    out = np.full(int((sizes + 2).sum()), SPACE, np.uint8)
     within = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     out[within + np.repeat(new + 1, sizes)] = raw[within + np.repeat(starts[first], sizes)]
-    return out, new, index, bounds
+    return out, new, unique.view(np.int64), index, bounds
 
 
-def sequences(raw: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n = 1 to ORDER: the positions that end n bytes of one word, and the hashes of these bytes."""
-    place = np.arange(len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
-    codes = mix(raw.astype(np.uint64) + np.uint64(1))
-    at, hashes = np.arange(len(raw)), np.zeros(len(raw), np.uint64)
-    for n in range(1, ORDER + 1):
-        longer = place[at] >= n - 1
-        at = at[longer]
-        hashes = mix(hashes[longer] + codes[at - (n - 1)] + np.uint64(n))
-        yield at, hashes
+def count_words(docs: DataFrame) -> DataFrame:
+    """(hash, word) and COUNTS of the distinct words of (text, label, apart); the label may be null."""
+    def words_of(batches):
+        for part in small_batches(batches, "text"):
+            raw, starts, hashes, index, bounds = distinct_words(part.column("text"))
+            rows = max(part.num_rows, 1)
+            once = np.unique(index * rows + np.repeat(np.arange(part.num_rows), np.diff(bounds)))
+            word, doc = once // rows, once % rows
+            label = pc.fill_null(part.column("label"), -1).to_numpy()[doc]
+            apart = part.column("apart").to_numpy(zero_copy_only=False)[doc]
+            chosen = [label >= -1, label == 0, label == 1, (label == 0) & ~apart, (label == 1) & ~apart]
+            ends = np.append(starts, len(raw)).astype(np.int64)
+            words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(raw)])
+            yield pa.record_batch({"hash": hashes, "word": words.cast(pa.binary())} | {
+                name: np.bincount(word[of], minlength=len(starts)).astype(np.int64) for name, of in zip(COUNTS, chosen, strict=True)})
+
+    return (docs.select("text", "label", "apart").mapInArrow(words_of, f"hash long, word binary, {' long, '.join(COUNTS)} long")
+            .groupBy("hash", "word").agg(*(F.sum(c).alias(c) for c in COUNTS)))
+
+
+def sequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte after a word's first: the word's index, and the last ``ORDER`` bytes up to it as one number.
+
+    Bytes before the word's start are 0.
+    """
+    raw, offsets = joined_bytes(words)
+    word = np.repeat(np.arange(len(words)), np.diff(offsets))
+    place = np.arange(len(raw)) - offsets[:-1][word]
+    out = raw.astype(np.uint64)
+    for k in range(1, ORDER):
+        out[k:] |= np.where(place[k:] >= k, raw[:-k].astype(np.uint64) << np.uint64(8 * k), np.uint64(0))
+    return word[place > 0], out[place > 0]
 
 
-def count_sequences(words: pa.Array, seen: np.ndarray) -> LetterModels:
-    """Models from words and the number of ordinary and toxic documents that hold each."""
-    raw, offsets = joined_bytes(words)
-    starts = offsets[:-1]
-    weights = np.repeat(seen.astype(np.float64), np.diff(offsets), axis=0)
-    keys, counts, contexts, before = [], [], [], np.zeros(len(raw), np.uint64)
-    for at, hashes in sequences(raw, starts):
-        unique, first, index = np.unique(hashes, return_index=True, return_inverse=True)
-        keys.append(unique)
-        counts.append(np.stack([np.bincount(index, weights[at, k], len(unique)) for k in (0, 1)], 1))
-        contexts.append(before[at[first] - 1] if len(keys) > 1 else np.zeros(len(unique), np.uint64))
-        before = np.zeros(len(raw), np.uint64)
-        before[at] = hashes
-    keys, counts, contexts = map(np.concatenate, (keys, counts, contexts))
-    order = np.argsort(keys)
-    keys, counts, contexts = keys[order], counts[order], contexts[order]
-    n = len(keys)
-    first = np.searchsorted(keys, np.arange((1 << 21) + 1, dtype=np.float64) * 2.0 ** 43).astype(np.int32)
-    models = LetterModels(np.append(keys, np.uint64(2 ** 64 - 1)), first, np.vstack((counts, [[0, 0]])),
-                          np.zeros((n + 1, 2)), np.zeros(n + 1), np.zeros(2))
-    parents = models.find(contexts)
-    models.followed = np.stack([np.bincount(parents, counts[:, k], n + 1) for k in (0, 1)], 1)
-    models.kinds = np.bincount(parents, minlength=n + 1).astype(np.float64)
-    models.followed[n], models.kinds[n] = counts[contexts == 0].sum(0), 0
-    return models
-
-
-def word_evidence(models: LetterModels, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each word as toxic less that as ordinary."""
-    unseen = len(models.seen) - 1
-    shared = np.zeros(len(raw))
-    by_class = np.zeros((len(raw), 2))
-    previous = None
-    for at, hashes in sequences(raw, starts):
-        rows = np.full(len(raw), unseen)
-        if previous is None:
-            rows[at] = models.find(hashes)
-            total = models.followed[unseen].sum()
-            shared = (models.seen[rows].sum(1) + 1) / (total + 256)
-            by_class[:] = shared[:, None]
-        else:
-            known = previous[at - 1] != unseen
-            at, context = at[known], previous[at - 1][known]
-            rows[at] = models.find(hashes[known])
-            own, of = models.seen[rows[at]], models.followed[context]
-            both = np.maximum(of.sum(1), 1)
-            shared[at] = np.where(of.sum(1) > 0, (np.maximum(own.sum(1) - DISCOUNT, 0)
-                                                  + DISCOUNT * models.kinds[context] * shared[at]) / both, shared[at])
-            by_class[at] = (own + PRIOR * shared[at][:, None]) / (of + PRIOR)
-        previous = rows
-    ratio = np.log(by_class[:, 1]) - np.log(by_class[:, 0])
-    ratio[starts] = 0
-    return np.add.reduceat(ratio, starts) if len(starts) else np.zeros(0)
-
-
-def mean_evidence(models: LetterModels, texts: pa.Array) -> np.ndarray:
-    """Per text, the mean over its words of the evidence for toxicity beyond ``EVIDENCE``; 0 without words."""
-    raw, starts, index, bounds = distinct_words(texts)
-    found = np.maximum(word_evidence(models, raw, starts) - EVIDENCE, 0)[index]
-    sums = np.concatenate(([0.0], np.cumsum(found)))
-    return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
-
-
-def _features(mean: np.ndarray) -> np.ndarray:
-    return np.log(mean + 1e-3)[:, None]
+def _last(found: np.ndarray, n: int) -> np.ndarray:
+    return found & np.uint64(2 ** (8 * n) - 1)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", fit_rows: int = FIT_ROWS) -> LetterModels:
-    """Fit the letter models on three quarters of a bounded labelled sample and the scale on the last quarter.
+def interpolate(found: np.ndarray, counts: np.ndarray, orders: range, shared: np.ndarray,
+                ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carry the shared probability of each sequence's last byte, and its log-ratios between the classes, through ``orders``.
 
-    Spark counts the sample's words; only these counts, and one number per document of the last quarter, reach
-    the driver. Without any labelled document every score is one half.
+    ``found`` are distinct sequences with their COUNTS.
     """
-    sample = labelled_sample(docs, labels, label, fit_rows)
-
-    def words_of(batches):
+    for n in orders:
+        rows = np.flatnonzero(found & np.uint64(255 << (8 * (n - 1))))
+        unique, index = np.unique(_last(found[rows], n), return_inverse=True)
+        own = np.stack([np.bincount(index, c, len(unique)) for c in counts[rows].T], 1)
+        weight = own[:, 0]
+        _, context = np.unique(unique >> np.uint64(8), return_inverse=True)
+        total, kinds = np.bincount(context, weight)[context][index], np.bincount(context, weight > 0)[context][index]
+        of = np.stack([np.bincount(context, c)[context] for c in own.T], 1)[index]
+        own, weight = own[index], weight[index]
+        shared[rows] = np.where(total > 0, (np.maximum(weight - DISCOUNT, 0) + DISCOUNT * kinds * shared[rows]) / np.maximum(total, 1), shared[rows])
+        for k in (0, 1):
+            ordinary, toxic = ((own[:, c] + PRIOR * shared[rows]) / (of[:, c] + PRIOR) for c in (2 * k + 1, 2 * k + 2))
+            ratio[rows, k] = np.where(of[:, 2 * k + 1] + of[:, 2 * k + 2] > 0, np.log(toxic / ordinary), ratio[rows, k])
+    return shared, ratio
+
+
+def word_evidence(words: DataFrame) -> DataFrame:
+    """(hash, evidence, apart) of the words whose log-likelihood as toxic exceeds that as ordinary by ``EVIDENCE``."""
+    def counted(batches):
         for batch in batches:
-            for part in small_batches([batch], "text"):
-                raw, starts, index, bounds = distinct_words(part.column("text"))
-                toxic = np.repeat(part.column("label").to_numpy(), np.diff(bounds))
-                doc = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-                once = np.unique(np.stack((index, doc, toxic)), axis=1) if len(index) else np.zeros((3, 0), np.int64)
-                seen = [np.bincount(once[0], once[2] == k, len(starts)).astype(np.int64) for k in (0, 1)]
-                ends = np.append(starts, len(raw)).astype(np.int64)
-                words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts),
-                                                         [None, pa.py_buffer(ends), pa.py_buffer(raw)])
-                yield pa.record_batch({"word": words.cast(pa.binary()), "ordinary": seen[0], "toxic": seen[1]})
-
-    counted = (sample.where("part < 3").mapInArrow(words_of, "word binary, ordinary long, toxic long")
-               .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-               .toArrow().combine_chunks().sort_by("word"))
-    seen = np.stack([counted.column(c).to_numpy() for c in ("ordinary", "toxic")], 1)
-    words = counted.column("word").combine_chunks()
-    models = count_sequences(words.cast(pa.large_binary()) if len(words) else pa.array([b"  "]),
-                             seen if len(words) else np.zeros((1, 2)))
-    shared = sample.sparkSession.sparkContext.broadcast(models)
-
-    def evidence_of(batches):
+            word, found = sequences(batch.column("word"))
+            unique, index = np.unique(found, return_inverse=True)
+            yield pa.record_batch({"found": unique.view(np.int64)} | {
+                c: np.bincount(index, batch.column(c).to_numpy()[word], len(unique)).astype(np.int64) for c in COUNTS})
+
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    found = stored(words.mapInArrow(counted, f"found long, {' long, '.join(COUNTS)} long").groupBy("found").agg(*sums), "letter-sequences")
+
+    def last(n: int):
+        return F.col("found").bitwiseAND(F.lit(2 ** (8 * n) - 1))
+
+    short = found.groupBy(last(SHORT).alias("found")).agg(*sums).toArrow().combine_chunks().sort_by("found")
+    keys = short.column("found").to_numpy().view(np.uint64)
+    counts = np.stack([short.column(c).to_numpy() for c in COUNTS], 1).astype(np.float64)
+    start = interpolate(keys, counts, range(1, SHORT + 1), np.full(len(keys), 1 / 256), np.zeros((len(keys), 2)))
+    shared = words.sparkSession.sparkContext.broadcast((keys, *start))
+
+    def scored(batches):
+        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if table is not None and table.num_rows:
+            keys, probability, ratio = shared.value
+            own = table.column("found").to_numpy().view(np.uint64)
+            counts = np.stack([table.column(c).to_numpy() for c in COUNTS], 1).astype(np.float64)
+            at = np.searchsorted(keys, _last(own, SHORT))
+            _, ratio = interpolate(own, counts, range(SHORT + 1, ORDER + 1), probability[at], ratio[at])
+            yield pa.record_batch({"found": own.view(np.int64), "evidence": ratio[:, 0], "apart": ratio[:, 1]})
+
+    # Sequences that share a context, or the end of one, meet in one partition.
+    context = F.shiftright("found", 8).bitwiseAND(F.lit(2 ** (8 * SHORT) - 1))
+    odds = found.repartition(context).mapInArrow(scored, "found long, evidence double, apart double")
+
+    def spelt(batches):
+        for batch in batches:
+            word, own = sequences(batch.column("word"))
+            yield pa.record_batch({"hash": batch.column("hash").to_numpy()[word], "found": own.view(np.int64)})
+
+    sums = [F.greatest(F.sum(c) - EVIDENCE, F.lit(0.0)).alias(c) for c in ("evidence", "apart")]
+    return stored(words.select("hash", "word").mapInArrow(spelt, "hash long, found long").join(odds, "found")
+                  .groupBy("hash").agg(*sums).where("evidence > 0 OR apart > 0"), "word-evidence")
+
+
+def mean_evidence(docs: DataFrame, evidence: DataFrame, kind: str, *columns: str) -> DataFrame:
+    """The given columns and ``mean``, per row the mean over its words of their evidence; 0 without words."""
+    marks = np.zeros(1 << MARKS, bool)
+    marks[evidence.select(F.shiftrightunsigned("hash", 64 - MARKS).alias("mark")).distinct().toArrow().column("mark").to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def marked(batches):
         for part in small_batches(batches, "text"):
-            yield pa.record_batch({"x": mean_evidence(shared.value, part.column("text")), "y": part.column("label")})
+            _, _, hashes, index, bounds = distinct_words(part.column("text"))
+            hit = shared.value[hashes.view(np.uint64) >> np.uint64(64 - MARKS)][index]
+            ends = np.concatenate(([0], np.cumsum(hit)))[bounds].astype(np.int32)
+            yield pa.record_batch({"row": part.column("row")} | {c: part.column(c) for c in columns} | {
+                "n": np.diff(bounds), "hashes": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[index[hit]]))})
 
-    rest = sample.where("part = 3").mapInArrow(evidence_of, "x double, y int").toArrow()
-    models.scale = fit_logistic(_features(rest.column("x").to_numpy()), rest.column("y").to_numpy())
-    return models
+    types = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "text", *columns)
+                  .mapInArrow(marked, f"row long, {types}n long, hashes array<long>"), "marked-words")
+    sums = (rows.select("row", F.explode("hashes").alias("hash")).join(small(evidence.select("hash", kind)), "hash")
+            .groupBy("row").agg(F.sum(kind).alias("sum")))
+    return rows.join(sums, "row", "left").select(*columns, (F.coalesce("sum", F.lit(0.0)) / F.greatest("n", F.lit(1))).alias("mean"))
 
 
-def score_toxicity(docs: DataFrame, models: LetterModels) -> DataFrame:
-    """(doc_id, score) for every row: the probability of the toxic label; null and empty texts get the lowest.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", fit_rows: int = FIT_ROWS) -> LetterModels:
+    """Fit the shared model on all documents, the classes on all labels that are not held out, and the scale on a sample.
 
-    Repeated rows get equal scores, null ids stay, and other columns are neither read nor returned.
+    The scale is fitted on a quarter of a bounded labelled sample, with evidence from the other labelled documents
+    alone; one number per document of it reaches the driver. Without any labelled document every score is one half.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    sample = stored(labelled_sample(docs, labels, label, fit_rows).where("part = 3"), "scale-sample")
+    classes = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
+               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+               .join(F.broadcast(sample.select("doc_id", F.lit(True).alias("apart")).distinct()), "doc_id", "left"))
+    classed = docs.select("doc_id", "text").join(small(stored(classes, "document-classes")), "doc_id", "left")
+    words = stored(count_words(classed.withColumn("apart", F.coalesce("apart", F.lit(False)))), "word-counts")
+    evidence = word_evidence(words)
+    rest = mean_evidence(sample, evidence, "apart", "label").toArrow()
+    scale = fit_logistic(np.log(rest.column("mean").to_numpy() + 1e-3)[:, None], rest.column("label").to_numpy())
+    return LetterModels(docs, words, evidence, scale)
 
-    def score(batches):
-        for part in small_batches(batches, "text"):
-            mean = mean_evidence(shared.value, part.column("text"))
-            yield pa.record_batch({"doc_id": part.column("doc_id"),
-                                   "score": logistic(_features(mean), shared.value.scale)})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+def score_toxicity(docs: DataFrame, models: LetterModels) -> DataFrame:
+    """(doc_id, score) for every row: the probability of the toxic label; null and empty texts get the lowest.
+
+    Repeated rows get equal scores, null ids stay, and other columns are neither read nor returned. Words that the
+    models have not counted are scored by the sequences that they share with others.
+    """
+    evidence = models.evidence
+    if not docs.sameSemantics(models.docs):
+        new = count_words(docs.select("text", F.lit(None).cast("int").alias("label"), F.lit(False).alias("apart")))
+        new = new.select("hash", "word", *(F.lit(0).cast("long").alias(c) for c in COUNTS)).join(models.words, "hash", "left_anti")
+        evidence = word_evidence(stored(models.words.unionByName(new), "all-words"))
+    slope, constant = map(float, models.scale)
+    power = F.log(F.col("mean") + 1e-3) * slope + constant
+    return mean_evidence(docs, evidence, "evidence", "doc_id").select(
+        "doc_id", (1 / (1 + F.exp(-F.greatest(F.least(power, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
