@@ -26,7 +26,7 @@ from wortwerk.llm.sentence_pieces import PieceCoder, Pieces, decode_pieces, enco
 from wortwerk.llm.source_mix import mix_sources, repeated
 from wortwerk.llm.text_dedup import _link_across, aligned_similarity, drop_near_copies, labelled_shingles, link_texts, order_sketches
 from wortwerk.llm.token_counts import CountedText, TokenCounter, count_edited
-from wortwerk.llm.toxicity import fit_toxicity, score_toxicity
+from wortwerk.llm.toxicity import ORDER, fit_toxicity, interpolate, score_toxicity, sequences
 from wortwerk.llm.line_quality import fit_line_field, score_quality
 from wortwerk.llm.vector_dedup import link_vectors
 
@@ -165,6 +165,20 @@ def test_toxic_words_outside_the_sample_count(spark):
         counted = models.words.where(F.col("word") == f" {insult} ".encode()).join(models.evidence, "hash").first()
         n = labelled.where(F.col("text").contains(insult)).count()
         assert (counted.seen, counted.ordinary, counted.toxic) == (20, 0, n) and counted.evidence > 0
+    others = spark.createDataFrame([(1, "qybolder w1 unheard"), (2, None)], "doc_id long, text string")
+    assert score_toxicity(others, models).where("score BETWEEN 0 AND 1").count() == 2
+
+
+def test_letters_after_unknown_ones_count_by_their_contexts():
+    words = pa.array([b" san ", b" ar ", b" er ", b" ir ", b" or ", b" xn ", b" xr "])
+    seen = np.array([100, 1, 1, 1, 1, 0, 0])
+    word, found = sequences(words)
+    found, first, index = np.unique(found, return_index=True, return_inverse=True)
+    counts = np.zeros((len(found), 5))
+    counts[:, 0] = np.bincount(index, seen[word])
+    shared, _ = interpolate(found, counts, counts[:, 0], range(1, ORDER + 1), np.full(len(found), 1 / 256), np.zeros((len(found), 2)))
+    n, r = (shared[found == int.from_bytes(letters, "big")][0] for letters in (b" xn", b" xr"))
+    assert n < r  # n is frequent, but after one letter only
 
 
 # Secrets --------------------------------------------------------------------------------------

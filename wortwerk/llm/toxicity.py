@@ -97,17 +97,25 @@ def _last(found: np.ndarray, n: int) -> np.ndarray:
     return found & np.uint64(2 ** (8 * n) - 1)
 
 
-def interpolate(found: np.ndarray, counts: np.ndarray, orders: range, shared: np.ndarray,
+def interpolate(found: np.ndarray, counts: np.ndarray, highest: np.ndarray, orders: range, shared: np.ndarray,
                 ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Carry the shared probability of each sequence's last byte, and its log-ratios between the classes, through ``orders``.
 
-    ``found`` are distinct sequences with their COUNTS.
+    ``found`` are distinct sequences with their COUNTS, ``highest`` what the last order counts. Lower orders count the
+    different bytes before a sequence, or its documents where it starts a word and nothing can precede it.
     """
+    known = found[counts[:, 0] > 0]
     for n in orders:
         rows = np.flatnonzero(found & np.uint64(255 << (8 * (n - 1))))
         unique, index = np.unique(_last(found[rows], n), return_inverse=True)
         own = np.stack([np.bincount(index, c, len(unique)) for c in counts[rows].T], 1)
-        weight = own[:, 0]
+        if n == orders[-1]:
+            weight = np.bincount(index, highest[rows], len(unique))
+        else:
+            longer = np.unique(_last(known, n + 1))
+            longer = longer[longer >> np.uint64(8 * n) > 0]
+            weight = np.bincount(np.searchsorted(unique, _last(longer, n)), minlength=len(unique))
+            weight = np.where(unique >> np.uint64(8 * (n - 1)) == SPACE, own[:, 0], weight) if n > 1 else weight
         _, context = np.unique(unique >> np.uint64(8), return_inverse=True)
         total, kinds = np.bincount(context, weight)[context][index], np.bincount(context, weight > 0)[context][index]
         of = np.stack([np.bincount(context, c)[context] for c in own.T], 1)[index]
@@ -134,10 +142,13 @@ def word_evidence(words: DataFrame) -> DataFrame:
     def last(n: int):
         return F.col("found").bitwiseAND(F.lit(2 ** (8 * n) - 1))
 
-    short = found.groupBy(last(SHORT).alias("found")).agg(*sums).toArrow().combine_chunks().sort_by("found")
+    before = F.sum(((F.col("found") >= 2 ** (8 * SHORT)) & (F.col("seen") > 0)).cast("long")).alias("before")
+    short = (found.groupBy(last(SHORT + 1).alias("found")).agg(*sums).groupBy(last(SHORT).alias("found")).agg(*sums, before)
+             .toArrow().combine_chunks().sort_by("found"))
     keys = short.column("found").to_numpy().view(np.uint64)
     counts = np.stack([short.column(c).to_numpy() for c in COUNTS], 1).astype(np.float64)
-    start = interpolate(keys, counts, range(1, SHORT + 1), np.full(len(keys), 1 / 256), np.zeros((len(keys), 2)))
+    highest = np.where(keys >> np.uint64(8 * (SHORT - 1)) == SPACE, counts[:, 0], short.column("before").to_numpy())
+    start = interpolate(keys, counts, highest, range(1, SHORT + 1), np.full(len(keys), 1 / 256), np.zeros((len(keys), 2)))
     shared = words.sparkSession.sparkContext.broadcast((keys, *start))
 
     def scored(batches):
@@ -147,7 +158,7 @@ def word_evidence(words: DataFrame) -> DataFrame:
             own = table.column("found").to_numpy().view(np.uint64)
             counts = np.stack([table.column(c).to_numpy() for c in COUNTS], 1).astype(np.float64)
             at = np.searchsorted(keys, _last(own, SHORT))
-            _, ratio = interpolate(own, counts, range(SHORT + 1, ORDER + 1), probability[at], ratio[at])
+            _, ratio = interpolate(own, counts, counts[:, 0], range(SHORT + 1, ORDER + 1), probability[at], ratio[at])
             yield pa.record_batch({"found": own.view(np.int64), "evidence": ratio[:, 0], "apart": ratio[:, 1]})
 
     # Sequences that share a context, or the end of one, meet in one partition.
