@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from wortwerk.llm.byte_pairs import load_ranks
 from wortwerk.llm.chat_format import conversation_digests, format_turns
+from wortwerk.llm.hard_negatives import mine_hard_negatives
 from wortwerk.llm.labels import held_out
 from wortwerk.llm.line_quality import fit_line_field, score_quality
 from wortwerk.llm.quality_rules import judge, text_measures
 from wortwerk.llm.secret_scan import BASE, scan_secrets
 from wortwerk.llm.sentence_pieces import encode_pieces, load_pieces
+from wortwerk.llm.sequence_packing import pack_pieces, token_pieces
 from wortwerk.llm.source_mix import mix_sources
+from wortwerk.llm.tables import stored
 from wortwerk.llm.text_dedup import link_texts
 from wortwerk.llm.token_counts import count_edited
 from wortwerk.llm.toxicity import fit_toxicity, score_toxicity
@@ -101,3 +104,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(_table(spark, folder, "documents")).select(
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").cast("long").alias("source_size"),
         F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_repeats")).cast("long").alias("taken"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
+    ranks = load_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    pieces = token_pieces(_table(spark, folder, "documents"), ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(stored(pieces, "token-pieces")).select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
