@@ -12,6 +12,7 @@ from wortwerk.llm.chat_format import conversation_digests, format_turns
 from wortwerk.llm.hard_negatives import mine_hard_negatives
 from wortwerk.llm.labels import held_out
 from wortwerk.llm.line_quality import fit_line_field, score_quality
+from wortwerk.llm.prefix_trie import build_trie
 from wortwerk.llm.quality_rules import judge, text_measures
 from wortwerk.llm.secret_scan import BASE, scan_secrets
 from wortwerk.llm.sentence_pieces import encode_pieces, load_pieces
@@ -117,3 +118,8 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 def hard_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives for every hundredth vector."""
     return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Which first turns conversations share."""
+    return build_trie(turns, conversations)
