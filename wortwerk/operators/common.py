@@ -8,6 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MOST_BROADCAST = 100_000  # rows; a table of short rows of this size takes some megabytes
+
+
+def broadcast_if_small(df: DataFrame, most: int = MOST_BROADCAST) -> DataFrame:
+    """Mark a checkpointed or stored table of short rows for broadcast if it has few rows; else the join shuffles."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (a total order; ties must be broken by the caller).

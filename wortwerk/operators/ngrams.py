@@ -64,11 +64,6 @@ def build_ngram_index(tokens: DataFrame, meta: DataFrame, ns: Iterable[int] = (1
     return ngram_index_from_sentences(dated_sentences(tokens, meta), ns)
 
 
-def write_ngram_index(index: DataFrame, path: str) -> None:
-    """Write the index partitioned by n and year, replacing any earlier table."""
-    index.write.mode("overwrite").partitionBy("n", "year").parquet(path)
-
-
 def norms_from_sentences(sentences: DataFrame, ns: Iterable[int] = (1, 2, 3)) -> DataFrame:
     """Daily n-gram totals: a sentence of L tokens adds max(L - n + 1, 0) for each n."""
     ns = list(ns)
@@ -86,10 +81,6 @@ def build_norms(tokens: DataFrame, meta: DataFrame, ns: Iterable[int] = (1, 2, 3
     return norms_from_sentences(dated_sentences(tokens, meta), ns)
 
 
-def write_norms(norms: DataFrame, path: str) -> None:
-    norms.write.mode("overwrite").parquet(path)
-
-
 def dated_tokens(tokens: DataFrame, meta: DataFrame) -> DataFrame:
     """Distinct token positions of dated documents with lower-cased form and lemma."""
     return clean_tokens(tokens, lower=True).join(document_dates(meta), "doc_id", "inner")
@@ -122,5 +113,4 @@ def available_years(norms: DataFrame) -> DataFrame:
 
 
 __all__ = ["build_ngram_index", "build_norms", "build_form_lookup", "available_years",
-           "ngram_index_from_sentences", "norms_from_sentences", "sentence_ngrams", "write_ngram_index",
-           "write_norms", "dated_tokens", "INDEX_COLUMNS", "SENTENCE_KEY"]
+           "ngram_index_from_sentences", "norms_from_sentences", "sentence_ngrams", "dated_tokens", "INDEX_COLUMNS", "SENTENCE_KEY"]

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wortwerk.functions.stats import poisson_significance
+from wortwerk.functions.stats import log_likelihood, poisson_significance
 from wortwerk.operators.common import top_k_per_group
 from wortwerk.operators.corpus import SENTENCE_KEY, TOKEN_KEY, latest_meta, sentence_arrays
 from wortwerk.operators.ngrams import sentence_ngrams
@@ -290,6 +290,18 @@ def collocate_cloud(collocates: DataFrame) -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_list("partner")), " ").alias("text")))
 
 
-def write_slice_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("slicing",)) -> None:
-    """Write a slice table partitioned by slicing (and n for n-grams), replacing earlier output."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def slice_keywords(freqs: DataFrame, least: float = 10.83) -> DataFrame:
+    """Words significantly more frequent in a slice than in the other slices of its slicing, by log-likelihood.
+
+    ``freqs`` is the frequency table; its rows are added up over lemma and tag. A slicing with one slice has no keywords.
+    """
+    words = freqs.groupBy("slicing", "slice", "word").agg(F.sum("freq").alias("freq"))
+    # One row per slice: a bounded broadcast.
+    sizes = freqs.groupBy("slicing", "slice").agg(F.sum("freq").alias("c"))
+    sizes = sizes.withColumn("d", F.sum("c").over(Window.partitionBy("slicing")) - F.col("c"))
+    rest = F.sum("freq").over(Window.partitionBy("slicing", "word")) - F.col("freq")
+    a, b, c, d = (F.col(x) for x in ("freq", "rest_freq", "c", "d"))
+    return (words.withColumn("rest_freq", rest).join(F.broadcast(sizes), ["slicing", "slice"])
+            .where((d > 0) & (a / c > b / d)).withColumn("log_likelihood", log_likelihood(a, b, c, d))
+            .where(F.col("log_likelihood") >= least)
+            .select("slicing", "slice", "word", "freq", "rest_freq", "log_likelihood"))

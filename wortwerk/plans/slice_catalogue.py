@@ -9,6 +9,9 @@ from wortwerk.operators import lexicon as lex
 from wortwerk.operators import slices
 from wortwerk.operators.corpus import latest_meta
 from wortwerk.operators.metadata import join_metadata as join_metadata_op
+from wortwerk.plans import derived
+from wortwerk.session import scratch_path
+from wortwerk.sources.states import replace_table
 from wortwerk.sources.tables import read_table
 
 COLLOCATION_QUERY = "die"
@@ -105,8 +108,6 @@ def build_slice_tables(spark: SparkSession, base: str, out_dir: str | None = Non
     Tables: basic, frequencies, cooc (partitioned by slicing) and ngrams
     (partitioned by slicing and n). The returned rows list (table, slicing, rows).
     """
-    from wortwerk.session import scratch_path
-
     out = (out_dir or scratch_path(spark, "slice_catalogue")).rstrip("/")
     tokens, meta, cat = _inputs(spark, base)
     tables = {
@@ -117,8 +118,7 @@ def build_slice_tables(spark: SparkSession, base: str, out_dir: str | None = Non
     }
     contents = None
     for name, (df, parts) in tables.items():
-        slices.write_slice_table(df, f"{out}/{name}", parts)
-        written = (spark.read.parquet(f"{out}/{name}").groupBy("slicing")
+        written = (replace_table(df, f"{out}/{name}", parts).groupBy("slicing")
                    .agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("table"), "slicing", "rows"))
         contents = written if contents is None else contents.unionByName(written)
@@ -127,3 +127,8 @@ def build_slice_tables(spark: SparkSession, base: str, out_dir: str | None = Non
 
 def latest_document_meta(spark: SparkSession, base: str) -> DataFrame:
     return latest_meta(read_table(spark, base, "text_meta"))
+
+
+def slice_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Words typical of each slice, from the written frequency table."""
+    return slices.slice_keywords(derived.frequencies(spark, base).where(F.col("slicing") != "all"))

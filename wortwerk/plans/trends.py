@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from wortwerk.functions import dates
 from wortwerk.operators import corpus as corpus_ops
 from wortwerk.operators import ngrams, series
+from wortwerk.operators.requests import answer_requests
 from wortwerk.operators.search import Layer, SearchItem, search, search_by_year
+from wortwerk.plans import derived
 from wortwerk.sources.tables import read_table
 
 
@@ -76,6 +78,11 @@ def tag_trigram_trend(spark: SparkSession, base: str) -> DataFrame:
     return series.merge_series(search(index, norms, 3, items), norms, 3)
 
 
+def answer_search_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every recorded search of the n-gram service, answered from the written index."""
+    return answer_requests(read_table(spark, base, "api_payloads"), derived.ngram_index(spark, base), derived.norms(spark, base))
+
+
 def granulate(spark: SparkSession, base: str) -> DataFrame:
     return series.granulate(search_simple(spark, base), "month")
 

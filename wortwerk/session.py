@@ -49,13 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a fresh local one only when none is configured.
+    """Return the checkpoint folder, creating a fresh local one when none is configured on a single machine.
 
-    Meant for tests and single-machine runs; on a cluster the setting is given.
+    On a cluster the setting is needed, since a folder of one machine can't be read by the others.
     """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
         path = tempfile.mkdtemp(prefix="wortwerk-ckpt-")
         spark.sparkContext.setCheckpointDir(path)
         return checkpoint_root(spark)
