@@ -177,5 +177,33 @@ def most_similar_all(vectors: DataFrame, k: int = 10, block_words: int = 2000) -
     return ranked.select("word", F.col("rank").cast("int"), "neighbour", "similarity")
 
 
+def usage_change(first: DataFrame, second: DataFrame, k: int = 10, word: str | None = None) -> DataFrame:
+    """(word, stability, neighbours_kept): how alike each word's neighbourhood is in two models of (word, vector).
+
+    Words need a vector in both models that isn't zero in either. ``stability`` is the cosine between the word's
+    similarities, in each model, to all words that are among its k neighbours in one of them. Naming a single ``word``
+    gives its row alone, and an error if a model lacks it.
+    """
+    models = [with_norms(v.select("word", "vector")).where("norm > 0") for v in (first, second)]
+    if word is not None and not all(m.where(F.col("word") == word).take(1) for m in models):
+        raise ValueError(f"a model has no vector for {word!r}")
+    both = models[0].select("word").join(models[1].select("word"), "word", "left_semi").distinct()
+    models = [m.join(both, "word", "left_semi").dropDuplicates(["word"]).checkpoint() for m in models]
+    near = None
+    for m in models:
+        asked = queries_frame(m.sparkSession, [word]) if word is not None else None
+        found = most_similar(m, asked, k).select(F.col("query").alias("word"), F.col("word").alias("neighbour")) if asked is not None else \
+            most_similar_all(m, k).select("word", "neighbour")
+        near = found if near is None else near.unionByName(found)
+    pairs = near.groupBy("word", "neighbour").agg((F.count(F.lit(1)) == 2).alias("kept"))
+    for name, m in zip("uv", models, strict=True):
+        of = m.select("word", F.col("vector").alias("a"), F.col("norm").alias("n"))
+        other = m.select(F.col("word").alias("neighbour"), F.col("vector").alias("b"), F.col("norm").alias("m"))
+        pairs = pairs.join(of, "word").join(other, "neighbour").withColumn(name, cosine(F.col("a"), F.col("b"), F.col("n"), F.col("m"))).drop("a", "b", "n", "m")
+    size = F.sqrt(F.sum(F.col("u") * F.col("u")) * F.sum(F.col("v") * F.col("v")))
+    stability = F.when(size > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.sum(F.col("u") * F.col("v")) / size))).otherwise(0.0)
+    return pairs.groupBy("word").agg(stability.alias("stability"), F.count_if("kept").cast("int").alias("neighbours_kept"))
+
+
 def queries_frame(spark: SparkSession, words: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(w,) for w in words], "query string")

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wortwerk.operators import concordance, derivation
+from wortwerk.operators import concordance, derivation, noun_model, persons
 from wortwerk.operators import lexicon as lex
+from wortwerk.operators.patterns import Token, find_pattern
+from wortwerk.plans import derived
+from wortwerk.session import scratch_path
 from wortwerk.sources.delimited import write_delimited
 from wortwerk.sources.tables import read_table
 
@@ -142,3 +145,34 @@ def write_dictionary_outputs(spark: SparkSession, base: str, out_dir: str) -> di
     write_delimited(sentences, paths["sentences"])
     write_delimited(concordance.highlight_matches(sentences.select("lemma", "sentence"), 2), paths["highlights"])
     return paths
+
+
+WOMAN_ACTS = (Token(tag="ART"), Token(tag="ADJA", least=0, most=2), Token(word="*in", tag="NN"), Token(tag="VVFIN"))
+
+
+def pattern_concordance(spark: SparkSession, base: str) -> DataFrame:
+    """Lines for an article, up to two adjectives, a noun in '-in' and a finite verb."""
+    return find_pattern(read_table(spark, base, "corpus_tokens"), WOMAN_ACTS)
+
+
+def _person_nouns(spark: SparkSession, base: str) -> DataFrame:
+    return lemma_origins(spark, base).withColumnRenamed("origin", "gender").checkpoint()
+
+
+def person_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions of women and men per year."""
+    return persons.person_mentions(_person_nouns(spark, base), read_table(spark, base, "corpus_tokens"),
+                                   read_table(spark, base, "text_meta"), derived.norms(spark, base))
+
+
+def person_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Adjectives before feminine and masculine person nouns."""
+    return persons.person_attributes(_person_nouns(spark, base), read_table(spark, base, "corpus_tokens"))
+
+
+def recognise_person_nouns(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Learn person nouns from one dictionary, save the model, and classify the nouns that only others hold."""
+    path = model_path or scratch_path(spark, "person_nouns")
+    nouns = noun_model.noun_lemmas(_lexicon(spark, base), FEMININE_SOURCE)
+    noun_model.fit_person_nouns(nouns, path)
+    return noun_model.classify_nouns(nouns.where("NOT known"), path)

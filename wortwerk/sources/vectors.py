@@ -35,7 +35,3 @@ def load_word_vectors(lines: DataFrame, dim: int | None = None) -> DataFrame:
     latest = valid.groupBy("model", "word").agg(F.max_by("vector", "line_no").alias("vector"))
     return latest.select("model", "word", "vector")
 
-
-def write_word_vectors(vectors: DataFrame, path: str) -> None:
-    """Write the vectors as Parquet partitioned by model, replacing earlier output."""
-    vectors.write.mode("overwrite").partitionBy("model").parquet(path)
