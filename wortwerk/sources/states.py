@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,40 @@ class States:
         self._files()[1].create(mark).close()
 
 
+class ChangeLog(States):
+    """A table kept as the changes of each write, which readers add up, until a write of the whole table replaces them.
+
+    So a write costs as much as its changes. One that stops half way isn't marked as done and counts for nothing.
+    """
+
+    WHOLE = "_WHOLE"
+
+    def parts(self) -> list[str]:
+        """The folders that make up the current table: the last whole one and the changes after it."""
+        folder, files = self._files()
+        if not files.exists(folder):
+            return []
+        found = []
+        for name in sorted((s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory()), reverse=True):
+            path = f"{self.path}/{name}"
+            if path_exists(self.spark, f"{path}/{self.MARK}"):
+                found.append(path)
+                if path_exists(self.spark, f"{path}/{self.WHOLE}"):
+                    break
+        return found
+
+    def table(self, name: str, schema) -> DataFrame:
+        paths = [f"{part}/{name}" for part in self.parts() if path_exists(self.spark, f"{part}/{name}")]
+        tables = [self.spark.read.schema(schema).parquet(path) for path in paths] or [self.spark.createDataFrame([], schema)]
+        return reduce(DataFrame.unionByName, tables)
+
+    def finish_whole(self, folder: str) -> None:
+        """Make a folder that holds the whole table the start of the current one."""
+        mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{self.WHOLE}")
+        self._files()[1].create(mark).close()
+        self.finish(folder)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the whole table at ``path`` and read it back; readers see the old rows or the new ones, never both."""
     states = States(df.sparkSession, path)

@@ -3,7 +3,8 @@
 The metadata table is read as a stream. Each micro-batch is merged into a
 document table (latest version per document); documents whose effective
 date changed move their unigram counts from the old date to the new one, so a
-late or re-ingested document is never counted twice and never dropped.
+late or re-ingested document is never counted twice and never dropped. A batch
+writes only these changes; readers add them up.
 Documents and counts change together, once both are written, and the streaming
 checkpoint records which input files were processed, so a restart after a stop
 at any point neither loses nor double-counts documents.
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wortwerk.functions.text import clean_form
-from wortwerk.plans.maintenance import DocumentTable, add_delta
+from wortwerk.plans.maintenance import DocumentTable
 from wortwerk.session import scratch_path
 from wortwerk.sources.tables import read_stream_table, read_table
 
@@ -24,12 +25,11 @@ COUNTS_SCHEMA = "date date, word string, freq bigint"
 
 def word_count_delta(tokens: DataFrame, changes: DataFrame) -> DataFrame:
     """(date, word, freq) to add for moved documents: -count at the old date, +count at the new one."""
-    changed = changes.where(F.col("changed"))
-    toks = (tokens.join(changed.select("doc_id").distinct(), "doc_id", "left_semi")
+    toks = (tokens.join(changes.select("doc_id").distinct(), "doc_id", "left_semi")
             .dropDuplicates(["doc_id", "sent_id", "tok_idx"])
             .select("doc_id", clean_form(F.col("word")).alias("word")))
     per_doc = toks.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("c"))
-    moves = changed.select("doc_id", F.explode(F.filter(F.array(
+    moves = changes.select("doc_id", F.explode(F.filter(F.array(
         F.struct(F.col("old_date").alias("date"), F.lit(-1).alias("sign")),
         F.struct(F.col("new_date").alias("date"), F.lit(1).alias("sign"))),
         lambda x: x["date"].isNotNull())).alias("mv"))
@@ -49,7 +49,7 @@ def start_daily_word_counts(spark: SparkSession, base: str, out_dir: str, availa
     docs = DocumentTable(spark, f"{out}/states")
 
     def count(changes: DataFrame, folder: str) -> None:
-        add_delta(docs.table("counts", COUNTS_SCHEMA), word_count_delta(tokens, changes)).write.parquet(f"{folder}/counts")
+        word_count_delta(tokens, changes).write.parquet(f"{folder}/counts")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         docs.merge(batch, count)
@@ -71,4 +71,11 @@ def stream_daily_word_counts(spark: SparkSession, base: str, out_dir: str | None
 
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current (date, word, freq) below ``out_dir``."""
-    return DocumentTable(spark, f"{out_dir.rstrip('/')}/states").table("counts", COUNTS_SCHEMA)
+    changes = DocumentTable(spark, f"{out_dir.rstrip('/')}/states").table("counts", COUNTS_SCHEMA)
+    return changes.groupBy("date", "word").agg(F.sum("freq").cast("long").alias("freq")).where("freq <> 0")
+
+
+def compact_word_counts(spark: SparkSession, out_dir: str) -> None:
+    """Write the counts of all batches so far as one table, while the stream isn't running."""
+    docs = DocumentTable(spark, f"{out_dir.rstrip('/')}/states")
+    docs.compact(lambda folder: read_word_counts(spark, out_dir).write.parquet(f"{folder}/counts"))
