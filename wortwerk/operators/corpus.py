@@ -54,12 +54,6 @@ def corpus_report(tokens: DataFrame, meta: DataFrame) -> DataFrame:
     return no_text.unionByName(no_meta)
 
 
-def write_corpus(tokens: DataFrame, sentences: DataFrame, out_dir: str) -> None:
-    """Write the cleaned token and sentence tables as Parquet, replacing earlier output."""
-    tokens.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/tokens")
-    distinct_sentences(sentences).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/sentences")
-
-
 def latest_meta(meta: DataFrame) -> DataFrame:
     """The metadata row with the latest ``ingested_at`` per document (one row per doc_id)."""
     cols = [c for c in meta.columns if c != "doc_id"]

@@ -9,11 +9,13 @@ Lemmas are compared trimmed of white space; a null or empty lemma never matches.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wortwerk.functions.text import regex_literal, token_matches, trim_space
+from wortwerk.functions.text import clean_text, regex_literal, token_matches, trim_space
+from wortwerk.operators.corpus import TOKEN_KEY, document_dates
 
 # Last syllables that mark feminine person nouns.
 FEMININE_SYLLABLES = ("rin", "tin", "gin", "min", "sin", "chin", "fin", "phin")
@@ -128,3 +130,19 @@ def concat_lemma_lists(first: DataFrame, second: DataFrame, first_origin: str, s
     """Append two lemma lists with their origin, keeping duplicates."""
     return (first.select(col, F.lit(first_origin).alias("origin"))
             .unionByName(second.select(col, F.lit(second_origin).alias("origin"))))
+
+
+WORD_CLASSES = ("NN", "ADJ", "VV", "ADV")  # first letters of the tags of classes that dictionaries hold
+
+
+def new_word_candidates(lexicon: DataFrame, tokens: DataFrame, meta: DataFrame) -> DataFrame:
+    """(lemma, freq, documents, first_date, last_date) of corpus lemmas that no dictionary lists.
+
+    Lemmas are compared in NFC and trimmed, case kept. Undated documents count, but give no date.
+    """
+    listed = lexicon.select(clean_text("lemma").alias("lemma")).distinct()
+    tag = reduce(Column.__or__, (F.col("pos").startswith(c) for c in WORD_CLASSES))
+    found = tokens.where(tag).select(*TOKEN_KEY, clean_text("lemma").alias("lemma")).where("lemma <> ''").join(listed, "lemma", "left_anti")
+    per_document = found.dropDuplicates(TOKEN_KEY).groupBy("lemma", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_document.join(document_dates(meta), "doc_id", "left").groupBy("lemma")
+            .agg(F.sum("n").alias("freq"), F.count(F.lit(1)).alias("documents"), F.min("date").alias("first_date"), F.max("date").alias("last_date")))

@@ -12,9 +12,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wortwerk.functions.stats import log_likelihood
 from wortwerk.functions.text import token_matches
 
 
@@ -124,3 +125,26 @@ def search_by_year(series: DataFrame, years: DataFrame, focus_year: int) -> Data
     tagged = series.withColumn("year", F.year("date")).join(F.broadcast(years.select("year")), "year", "inner")
     return (tagged.orderBy((F.col("year") != focus_year).cast("int"), F.col("year").desc(), "date", "ngram")
             .select("year", *SERIES_COLUMNS))
+
+
+def word_surges(index: DataFrame, earlier_weeks: int = 4, least: float = 10.83) -> DataFrame:
+    """Forms significantly more frequent in a week than in the weeks directly before it, by log-likelihood.
+
+    Weeks start on Monday. A week without tokens counts among the earlier ones; a week with nothing before it has no surges.
+    """
+    week = F.trunc("date", "week")
+    day = F.unix_date("week")
+    weekly = (index.where(F.col("n") == 1).groupBy(week.alias("week"), F.col("words")[0].alias("word"))
+              .agg(F.sum("freq").alias("freq")))
+
+    def before(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy(day).rangeBetween(-7 * earlier_weeks, -1)
+
+    totals = weekly.groupBy("week").agg(F.sum("freq").alias("c"))
+    # One row per week: a small window and a bounded broadcast.
+    totals = totals.withColumn("d", F.coalesce(F.sum("c").over(before()), F.lit(0)))
+    a, b, c, d = (F.col(x) for x in ("freq", "earlier_freq", "c", "d"))
+    return (weekly.withColumn("earlier_freq", F.coalesce(F.sum("freq").over(before("word")), F.lit(0)))
+            .join(F.broadcast(totals), "week").where(d > 0).where(a / c > b / d)
+            .withColumn("log_likelihood", log_likelihood(a, b, c, d)).where(F.col("log_likelihood") >= least)
+            .select("week", "word", "freq", "earlier_freq", "log_likelihood"))

@@ -203,13 +203,18 @@ def build_cooccurrences(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame
     pair_cell = pairs.groupBy("time", "corpus", "word", "partner").agg(F.count(F.lit(1)).alias("k"))
     pair_slice = roll_up(pair_cell, catalogue, ["word", "partner"], ["k"], slicings)
 
-    a = form_slice.select("slicing", "slice", F.col("form").alias("word"), F.col("df").alias("a"))
-    b = form_slice.select("slicing", "slice", F.col("form").alias("partner"), F.col("df").alias("b"))
-    # N has one row per slice: a bounded broadcast.
-    scored = (pair_slice.where(F.col("k") >= min_freq)
+    return _significant(pair_slice, form_slice, n_slice, min_freq, min_sig)
+
+
+def _significant(pairs: DataFrame, forms: DataFrame, totals: DataFrame, min_freq: int, min_sig: float) -> DataFrame:
+    """Pairs (slicing, slice, word, partner, k) that share sentences significantly often."""
+    a = forms.select("slicing", "slice", F.col("form").alias("word"), F.col("df").alias("a"))
+    b = forms.select("slicing", "slice", F.col("form").alias("partner"), F.col("df").alias("b"))
+    # Totals have one row per slice: a bounded broadcast.
+    scored = (pairs.where(F.col("k") >= min_freq)
               .join(a, ["slicing", "slice", "word"])
               .join(b, ["slicing", "slice", "partner"])
-              .join(F.broadcast(n_slice), ["slicing", "slice"]))
+              .join(F.broadcast(totals), ["slicing", "slice"]))
     lam = F.col("a").cast("double") * F.col("b") / F.col("N")
     sig = poisson_significance(F.col("k"), F.col("a"), F.col("b"), F.col("N"))
     return (scored.where((F.col("N") > 1) & (F.col("k") > lam))
@@ -218,6 +223,27 @@ def build_cooccurrences(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame
             .select("slicing", "slice", "word", "partner", F.col("k").alias("freq"), "significance"))
 
 
+def query_collocates(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame, query: str, min_freq: int = 2,
+                     min_sig: float = 1.0, slicings: Sequence[str] = SLICINGS) -> DataFrame:
+    """The rows of ``collocates_of`` over the co-occurrence table, for one query word and without that table.
+
+    Only sentences that hold the query word are paired, and only with that word.
+    """
+    forms = (tokens.where(~F.coalesce(F.col("pos").startswith("$"), F.lit(False)))
+             .select(*SENTENCE_KEY, clean_text(F.col("word")).alias("form")))
+    cells = document_cells(tokens, meta)
+    sentences = _with_cells(forms.groupBy(*SENTENCE_KEY).agg(F.collect_set("form").alias("forms")), cells)
+    cell = ["time", "corpus"]
+    totals = sentences.groupBy(*cell).agg(F.count(F.lit(1)).alias("N"))
+    partners = (sentences.select(*cell, F.explode("forms").alias("form"), F.array_contains("forms", query).alias("with_query"))
+                .groupBy(*cell, "form").agg(F.count(F.lit(1)).alias("df"), F.count_if("with_query").alias("k")))
+    rolled = roll_up(partners, catalogue, ["form"], ["df", "k"], slicings)
+    pairs = rolled.where((F.col("k") > 0) & (F.col("form") != query)).select(
+        "slicing", "slice", F.lit(query).alias("word"), F.col("form").alias("partner"), "k")
+    return (_significant(pairs, rolled.drop("k"), roll_up(totals, catalogue, [], ["N"], slicings), min_freq, min_sig)
+            .select("slice", "word", "partner", "freq", "significance"))
+
+
 def reduce_to_query_terms(table: DataFrame, terms: DataFrame, text_col: str = "ngram",
                           term_col: str = "term") -> DataFrame:
     """Rows whose space-separated ``text_col`` holds at least one of the terms exactly.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wortwerk import __version__
-from wortwerk.operators import corpus, ngrams, slices
+from wortwerk.operators import ngrams, slices
 from wortwerk.session import checkpoint_root
 from wortwerk.sources.states import States, replace_table
 from wortwerk.sources.tables import read_table, table_path
@@ -21,6 +21,7 @@ INDEX_SCHEMA = ("n int, year int, date date, words array<string>, lemmas array<s
                 "tags array<string>, freq bigint")
 NORMS_SCHEMA = "n int, date date, total bigint"
 FORM_SCHEMA = "year int, word string, lemma string, pos string"
+SLICE_NGRAM_SCHEMA = "slicing string, slice string, n int, ngram string, freq bigint"
 FREQUENCY_SCHEMA = "slicing string, slice string, word string, lemma string, pos string, freq bigint, rel_freq double"
 
 
@@ -67,5 +68,7 @@ def frequencies(spark: SparkSession, base: str, again: bool = False) -> DataFram
                     slices.build_frequencies, ("slicing",), again)
 
 
-def dated_sentences(spark: SparkSession, base: str) -> DataFrame:
-    return corpus.dated_sentences(read_table(spark, base, "corpus_tokens"), read_table(spark, base, "text_meta"))
+def slice_ngrams(spark: SparkSession, base: str, n: int, again: bool = False) -> DataFrame:
+    """The written counts of word-form n-grams in every slice, in partitions of slicing."""
+    return _derived(spark, base, f"slice_ngrams_{n}", ("corpus_tokens", "text_meta", "source_info"), SLICE_NGRAM_SCHEMA,
+                    lambda *tables: slices.build_ngrams(*tables, (n,)), ("slicing",), again)

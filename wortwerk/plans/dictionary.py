@@ -73,12 +73,19 @@ def union_lemma_sets(spark: SparkSession, base: str) -> DataFrame:
     return lex.union_lemma_sets(a, b)
 
 
-def strip_suffix(spark: SparkSession, base: str) -> DataFrame:
+def _stems(spark: SparkSession, base: str) -> DataFrame:
     return derivation.strip_suffix(feminine_entries(spark, base).select("entry_id", "lemma"))
 
 
+def strip_suffix(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stems of the feminine lemmas as CSV and return them with their entries."""
+    stems = _stems(spark, base)
+    write_delimited(stems.select(F.col("stem").alias("stemmed_lemmas")), out_dir or scratch_path(spark, "stems_csv"))
+    return stems
+
+
 def umlaut_variants(spark: SparkSession, base: str) -> DataFrame:
-    return derivation.umlaut_variants(strip_suffix(spark, base))
+    return derivation.umlaut_variants(_stems(spark, base))
 
 
 def match_stem_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -119,7 +126,7 @@ def lemma_origins(spark: SparkSession, base: str) -> DataFrame:
             .select("lemma", F.when(F.col("o") == 0, "feminine").otherwise("masculine").alias("origin")))
 
 
-def dictionary_to_corpus(spark: SparkSession, base: str) -> DataFrame:
+def _noun_sentences(spark: SparkSession, base: str) -> DataFrame:
     """Example sentences for the feminine person nouns and their derived masculine forms."""
     origins = lemma_origins(spark, base)
     sents = concordance.sentences_for_lemmas(origins.select("lemma"), read_table(spark, base, "corpus_tokens"),
@@ -128,23 +135,18 @@ def dictionary_to_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def highlight_matches(spark: SparkSession, base: str) -> DataFrame:
-    return concordance.highlight_matches(dictionary_to_corpus(spark, base).select("lemma", "sentence"), 2)
-
+    return concordance.highlight_matches(_noun_sentences(spark, base).select("lemma", "sentence"), 2)
 
-def write_dictionary_outputs(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
-    """Write the workflow's four files as headed CSV folders; returns their paths.
 
-    stems (one column stemmed_lemmas), lemma pairs, sentences, and up to two
-    highlighted sentences per lemma.
-    """
-    out = out_dir.rstrip("/")
-    paths = {name: f"{out}/{name}" for name in ("stems", "lemma_pairs", "sentences", "highlights")}
-    write_delimited(strip_suffix(spark, base).select(F.col("stem").alias("stemmed_lemmas")), paths["stems"])
-    write_delimited(lemma_pair_table(spark, base), paths["lemma_pairs"])
-    sentences = dictionary_to_corpus(spark, base)
-    write_delimited(sentences, paths["sentences"])
-    write_delimited(concordance.highlight_matches(sentences.select("lemma", "sentence"), 2), paths["highlights"])
-    return paths
+def dictionary_to_corpus(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write stems, lemma pairs, sentences and up to two highlighted sentences per lemma as CSV; return the sentences."""
+    out = (out_dir or scratch_path(spark, "dictionary_csv")).rstrip("/")
+    strip_suffix(spark, base, f"{out}/stems")
+    write_delimited(lemma_pair_table(spark, base), f"{out}/lemma_pairs")
+    sentences = _noun_sentences(spark, base).checkpoint()
+    write_delimited(sentences, f"{out}/sentences")
+    write_delimited(concordance.highlight_matches(sentences.select("lemma", "sentence"), 2), f"{out}/highlights")
+    return sentences
 
 
 WOMAN_ACTS = (Token(tag="ART"), Token(tag="ADJA", least=0, most=2), Token(word="*in", tag="NN"), Token(tag="VVFIN"))
@@ -176,3 +178,8 @@ def recognise_person_nouns(spark: SparkSession, base: str, model_path: str | Non
     nouns = noun_model.noun_lemmas(_lexicon(spark, base), FEMININE_SOURCE)
     noun_model.fit_person_nouns(nouns, path)
     return noun_model.classify_nouns(nouns.where("NOT known"), path)
+
+
+def new_word_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Corpus lemmas for the editors to consider as new entries."""
+    return lex.new_word_candidates(_lexicon(spark, base), read_table(spark, base, "corpus_tokens"), read_table(spark, base, "text_meta"))

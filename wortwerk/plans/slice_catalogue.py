@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from wortwerk.operators import lexicon as lex
 from wortwerk.operators import slices
-from wortwerk.operators.corpus import latest_meta
+from wortwerk.operators.corpus import dated_sentences, latest_meta
 from wortwerk.operators.metadata import join_metadata as join_metadata_op
+from wortwerk.operators.ngrams import ngram_index_from_sentences, norms_from_sentences
+from wortwerk.operators.search import search
 from wortwerk.plans import derived
+from wortwerk.plans.trends import SIMPLE_ITEMS
 from wortwerk.session import scratch_path
 from wortwerk.sources.states import replace_table
 from wortwerk.sources.tables import read_table
@@ -22,6 +25,14 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataF
             read_table(spark, base, "source_info"))
 
 
+def _stored_frequencies(spark: SparkSession, base: str, slicing: str) -> DataFrame:
+    return derived.frequencies(spark, base).where(F.col("slicing") == slicing)
+
+
+def _stored_ngrams(spark: SparkSession, base: str, n: int, slicing: str) -> DataFrame:
+    return derived.slice_ngrams(spark, base, n).where(F.col("slicing") == slicing)
+
+
 def slice_corpus(spark: SparkSession, base: str) -> DataFrame:
     return slices.slice_corpus(*_inputs(spark, base))
 
@@ -56,28 +67,28 @@ def basic_stats_select(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_filter(spark: SparkSession, base: str) -> DataFrame:
-    freqs = build_frequencies(spark, base, ("country",))
+    freqs = _stored_frequencies(spark, base, "country")
     return slices.layer_filter(freqs, "pos", "NN").select("slice", "word", "lemma", "rel_freq")
 
 
 def frequency_timeline(spark: SparkSession, base: str) -> DataFrame:
-    return slices.frequency_timeline(build_frequencies(spark, base, ("time",)), "lemma", "die")
+    return slices.frequency_timeline(_stored_frequencies(spark, base, "time"), "lemma", "die")
 
 
 def top_words_per_slice(spark: SparkSession, base: str) -> DataFrame:
-    return slices.top_words_per_slice(build_frequencies(spark, base, ("country",)), "NN", 5)
+    return slices.top_words_per_slice(_stored_frequencies(spark, base, "country"), "NN", 5)
 
 
 def top_ngrams_per_slice(spark: SparkSession, base: str) -> DataFrame:
-    return slices.top_ngrams_per_slice(build_ngrams(spark, base, (3,), ("country",)), 10)
+    return slices.top_ngrams_per_slice(_stored_ngrams(spark, base, 3, "country"), 10)
 
 
 def top_heptagrams_per_slice(spark: SparkSession, base: str) -> DataFrame:
-    return slices.top_ngrams_per_slice(build_ngrams(spark, base, (7,), ("time_corpus",)), 10)
+    return slices.top_ngrams_per_slice(_stored_ngrams(spark, base, 7, "time_corpus"), 10)
 
 
 def collocates_of(spark: SparkSession, base: str) -> DataFrame:
-    return slices.collocates_of(build_cooccurrences(spark, base, ("audience",)), COLLOCATION_QUERY)
+    return slices.query_collocates(*_inputs(spark, base), COLLOCATION_QUERY, slicings=("audience",))
 
 
 def top_collocates_per_slice(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +104,7 @@ def reduce_to_query_terms(spark: SparkSession, base: str) -> DataFrame:
     """Trigrams of the time-by-corpus slices that hold a feminine person noun of the dictionary."""
     terms = lex.search(read_table(spark, base, "lexicon_entries"), lex.feminine_person_query(), "elex") \
         .select(F.col("lemma").alias("term")).distinct()
-    grams = build_ngrams(spark, base, (3,), ("time_corpus",))
+    grams = _stored_ngrams(spark, base, 3, "time_corpus")
     return slices.reduce_to_query_terms(grams, terms)
 
 
@@ -132,3 +143,11 @@ def latest_document_meta(spark: SparkSession, base: str) -> DataFrame:
 def slice_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Words typical of each slice, from the written frequency table."""
     return slices.slice_keywords(derived.frequencies(spark, base).where(F.col("slicing") != "all"))
+
+
+def slice_ngram_search(spark: SparkSession, base: str) -> DataFrame:
+    """'die' + noun in the texts for young readers."""
+    tokens, meta, cat = _inputs(spark, base)
+    chosen = slices.slice_corpus(tokens, meta, cat, ("audience",)).where(F.col("slice") == "jugend")
+    sentences = dated_sentences(tokens.join(chosen, "doc_id", "left_semi"), meta)
+    return search(ngram_index_from_sentences(sentences, (2,)), norms_from_sentences(sentences, (2,)), 2, SIMPLE_ITEMS)
