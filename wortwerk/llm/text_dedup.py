@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wortwerk.llm.groups import compare_in_blocks, components
-from wortwerk.llm.tables import small, stored
+from wortwerk.llm.tables import settled, small, stored
 from wortwerk.llm.text_arrays import joined_bytes, letter_codes, mix, small_batches, word_spans
 
 SHINGLE = 5
@@ -215,8 +215,11 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
     A repeated id keeps one of its rows. Rows with a null id stay.
     """
-    kept = stored(link_texts(docs).where("kept").select("doc_id"), "kept-documents")
-    repeated = small(stored(docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated-ids"))
-    chosen = docs.join(kept, "doc_id", "left_semi")
-    return (chosen.join(repeated, "doc_id", "left_anti").unionByName(chosen.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-            .unionByName(docs.where("doc_id IS NULL")).select(*docs.columns))
+    copies = settled(lambda: link_texts(docs).where("NOT kept").select("doc_id"), "near-copies")
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    # The texts are read once and only shuffled if there are too many copies for a broadcast.
+    left = docs.join(small(copies.unionByName(repeated.withColumn("doc_id", F.col("doc_id").cast("long")))), "doc_id", "left_anti")
+    if repeated.take(1):
+        again = repeated.join(copies, "doc_id", "left_anti")
+        left = left.unionByName(docs.join(small(again), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return left.select(*docs.columns)
