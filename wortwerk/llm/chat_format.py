@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wortwerk.llm.byte_pairs import tokenizer
+from wortwerk.llm.byte_pairs import encode_text, tokenizer
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: The marks of this template, and those of other common ones, which no text should hold either.
@@ -46,7 +47,7 @@ class ChatTemplate:
         """Ids and loss mask of all turns end to end, and the n + 1 offsets of the turns."""
         pieces, learned = [], []
         for role, text in zip(roles, texts, strict=True):
-            encode = self.encoding.encode_ordinary
+            encode = partial(encode_text, self.encoding)
             pieces += [[self.marks[TURN]], encode(escape(role)), [self.marks[TEXT]], encode(escape(text)), [self.marks[END]]]
             learned += [0, 0, 0, int(role == LEARNED_ROLE), 0]
         ends = np.cumsum([0, *map(len, pieces)])

@@ -94,11 +94,11 @@ def mix_sources(docs: DataFrame, weights=cyclic_weights, most: int = MOST_REPEAT
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     state = _thresholds(sized, source_targets(weights(sources), most))
     state = state.select(F.col("source").alias("mix_source"), F.col("source_size").alias("mix_source_size"),
-                         F.col("target").alias("mix_target"), "repeats", "prefix")
-    below = F.shiftrightunsigned("mix_hash", 64 - BITS * LEVELS) < F.col("prefix")
+                         F.col("target").alias("mix_target"), F.col("repeats").alias("mix_whole"), F.col("prefix").alias("mix_prefix"))
+    below = F.shiftrightunsigned("mix_hash", 64 - BITS * LEVELS) < F.col("mix_prefix")
     return (keyed.join(small(state), keyed["source"].eqNullSafe(state["mix_source"]))
-            .withColumn("mix_repeats", F.col("repeats") + F.when(below & (F.col("repeats") < most), 1).otherwise(0))
-            .drop("mix_source", "mix_hash", "repeats", "prefix"))
+            .withColumn("mix_repeats", F.col("mix_whole") + F.when(below & (F.col("mix_whole") < most), 1).otherwise(0))
+            .drop("mix_source", "mix_hash", "mix_whole", "mix_prefix"))
 
 
 def repeated(mixed: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from wortwerk.llm.byte_pairs import PATTERN, tokenizer
+from wortwerk.llm.byte_pairs import PATTERN, encode_text, tokenizer
 from wortwerk.llm.text_arrays import small_batches
 
 RUN = 16      # pre-tokens under one leaf
@@ -27,7 +27,7 @@ class TokenCounter:
     def __init__(self, ranks: dict[bytes, int]):
         encoding = tokenizer(ranks)
         self.find = regex.compile(PATTERN)
-        self.count = functools.lru_cache(CACHED_PRE_TOKENS)(lambda word: len(encoding.encode_ordinary(word)))
+        self.count = functools.lru_cache(CACHED_PRE_TOKENS)(lambda word: len(encode_text(encoding, word)))
         self.encoded = 0  # characters encoded so far
 
     def tokens(self, text: str) -> int:
