@@ -26,7 +26,7 @@ from wortwerk.llm.sentence_pieces import PieceCoder, Pieces, decode_pieces, enco
 from wortwerk.llm.source_mix import mix_sources, repeated
 from wortwerk.llm.text_dedup import _link_across, aligned_similarity, drop_near_copies, labelled_shingles, link_texts, order_sketches
 from wortwerk.llm.token_counts import CountedText, TokenCounter, count_edited
-from wortwerk.llm.toxicity import ORDER, fit_toxicity, interpolate, score_toxicity, sequences
+from wortwerk.llm.toxicity import ORDER, fit_toxicity, interpolate, score_toxicity, sequences, word_evidence
 from wortwerk.llm.line_quality import fit_line_field, score_quality
 from wortwerk.llm.vector_dedup import link_vectors
 
@@ -169,6 +169,14 @@ def test_toxic_words_outside_the_sample_count(spark):
     assert score_toxicity(others, models).where("score BETWEEN 0 AND 1").count() == 2
 
 
+def test_evidence_is_the_same_in_blocks(spark):
+    rows = [(k, f" {'grum' if k % 3 else 'lind'}{'aeiou'[k % 5]}{k} ".encode(), 500, int(k % 3 == 0) * 400, int(k % 3 > 0) * 400, 0, 0)
+            for k in range(60)]
+    words = spark.createDataFrame(rows, "hash long, word binary, seen long, ordinary long, toxic long, ordinary_apart long, toxic_apart long")
+    whole, parts = ({r.hash: round(r.evidence, 6) for r in word_evidence(words, block).collect()} for block in (10_000, 50))
+    assert whole == parts and {k for k, e in whole.items() if e > 0} == {k for k in range(60) if k % 3}
+
+
 def test_letters_after_unknown_ones_count_by_their_contexts():
     words = pa.array([b" san ", b" ar ", b" er ", b" ir ", b" or ", b" xn ", b" xr "])
     seen = np.array([100, 1, 1, 1, 1, 0, 0])

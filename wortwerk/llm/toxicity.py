@@ -10,6 +10,7 @@ counts the words and the byte sequences, so the models grow with the documents a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from wortwerk.llm.labels import fit_logistic, held_out, labelled_sample
 from wortwerk.llm.tables import small, stored
 from wortwerk.llm.text_arrays import joined_bytes, letter_codes, small_batches, word_spans
 
-ORDER = 8         # bytes of a sequence, which are packed into one number
+ORDER = 6         # bytes of a sequence, which are packed into one number
 SHORT = 3         # bytes of the sequences that are scored in one place; UTF-8 allows less than a million of them
 DISCOUNT = 0.9
 PRIOR = 100.0     # weight of the shared model against a class's own counts
 EVIDENCE = 1.0    # log-likelihood ratio from which a word counts
 FIT_ROWS = 8_000  # labelled documents of which a quarter fits the scale, at most
+BLOCK = 2_000_000  # sequences that are broadcast at a time
 MARKS = 22        # leading bits of a word's hash by which words without evidence are passed over
 SPACE = 32
 #: Documents that hold a word or sequence: all, ordinary and toxic ones, and these two without those that fit the scale.
@@ -127,8 +129,11 @@ def interpolate(found: np.ndarray, counts: np.ndarray, highest: np.ndarray, orde
     return shared, ratio
 
 
-def word_evidence(words: DataFrame) -> DataFrame:
-    """(hash, evidence, apart) of the words whose log-likelihood as toxic exceeds that as ordinary by ``EVIDENCE``."""
+def word_evidence(words: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(hash, evidence, apart) of the words whose log-likelihood as toxic exceeds that as ordinary by ``EVIDENCE``.
+
+    ``block`` bounds the sequences that are broadcast at a time; it doesn't change the result.
+    """
     def counted(batches):
         for batch in batches:
             word, found = sequences(batch.column("word"))
@@ -170,9 +175,15 @@ def word_evidence(words: DataFrame) -> DataFrame:
             word, own = sequences(batch.column("word"))
             yield pa.record_batch({"hash": batch.column("hash").to_numpy()[word], "found": own.view(np.int64)})
 
-    sums = [F.greatest(F.sum(c) - EVIDENCE, F.lit(0.0)).alias(c) for c in ("evidence", "apart")]
-    return stored(words.select("hash", "word").mapInArrow(spelt, "hash long, found long").join(odds, "found")
-                  .groupBy("hash").agg(*sums).where("evidence > 0 OR apart > 0"), "word-evidence")
+    # Each block of sequences goes to the words, so a word's letters are summed where it lies and never move.
+    odds = stored(odds, "sequence-evidence")
+    blocks = -(-odds.count() // block) or 1
+    letters = words.select("hash", "word").mapInArrow(spelt, "hash long, found long")
+    sums = [F.sum(c).alias(c) for c in ("evidence", "apart")]
+    parts = [letters.join(F.broadcast(odds.where(F.pmod(F.xxhash64("found"), F.lit(blocks)) == k)), "found").groupBy("hash").agg(*sums)
+             for k in range(blocks)]
+    beyond = [F.greatest(F.sum(c) - EVIDENCE, F.lit(0.0)).alias(c) for c in ("evidence", "apart")]
+    return stored(reduce(DataFrame.union, parts).groupBy("hash").agg(*beyond).where("evidence > 0 OR apart > 0"), "word-evidence")
 
 
 def mean_evidence(docs: DataFrame, evidence: DataFrame, kind: str, *columns: str) -> DataFrame:
