@@ -185,24 +185,29 @@ class Scanner:
         """(start, end, rule) in characters, by start and then in the order of the rules.
 
         Matches of one rule are leftmost and don't overlap; too short ones are dropped. Those of different rules may.
+        Time grows with the length of the text, whatever its lines are like.
         """
         moves, accepting, kinds = self.automaton.moves, self.automaton.accepting, self.automaton.rules
-        state, lines = 0, {}
+        state, end, lines = 0, -1, []
         for at, byte in enumerate(data):
             state = moves[state + byte]
             if state >= accepting:
-                line = data.rfind(b"\n", 0, at) + 1
-                lines.setdefault(line, set()).update(kinds[state])
-        found = []
-        for line, numbers in lines.items():
-            end = data.find(b"\n", line)
-            text = data[line:end if end >= 0 else len(data)]
-            shift = len(data[:line].decode())
+                if at > end:  # the first hit on its line
+                    line = data.rfind(b"\n", max(end, 0), at) + 1 or max(end, 0)
+                    end = data.find(b"\n", at)
+                    end = end if end >= 0 else len(data)
+                    lines.append((line, end, set()))
+                lines[-1][2].update(kinds[state])
+        found, done, shift = [], 0, 0
+        for line, end, numbers in lines:
+            text = data[line:end]
+            done, shift = line, shift + len(data[done:line].decode())
             for number in numbers:
                 name, expression, least = self.rules[number]
+                before, start = 0, shift
                 for match in expression.finditer(text):
                     if len(match[match.lastindex]) >= least:
-                        start = shift + len(text[:match.start()].decode())
+                        before, start = match.start(), start + len(text[before:match.start()].decode())
                         found.append((start, number, start + len(match[0]), name))
         return [(start, end, name) for start, _, end, name in sorted(found)]
 
