@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -117,10 +118,11 @@ def test_counts_of_odd_rows(odd_docs, ranks):
 
 # Quality, toxicity ----------------------------------------------------------------------------
 
-def test_measures_equal_plain_counts(spark, odd_docs):
+@pytest.mark.parametrize("place_bits", [24, 3])
+def test_measures_equal_plain_counts(spark, place_bits):
     texts = [*ODD_TEXTS, " ".join(words_of(1, 30) * 2 + words_of(2, 40)), "# a | b\nx\n \nx\n" * 3]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
-    for row in text_measures(docs).collect():
+    for row in text_measures(docs, place_bits).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
         windows = Counter(zip(words, words[1:], words[2:], strict=False))
         again = {k + j for k in range(len(words) - 2) if windows[tuple(words[k:k + 3])] > 1 for j in range(3)}
@@ -203,6 +205,15 @@ def test_scanner_equals_plain_expressions(parts):
 SCANNER = Scanner(compile_rules())
 
 
+@pytest.mark.parametrize("text", ["0a" * 2_000_000, "é 0123456789abcdef01234567\n" * 100_000, "é 0123456789abcdef01234567 " * 100_000])
+def test_long_texts_are_scanned_in_linear_time(text):
+    # Made-up hexadecimal runs: one long run, many short lines, and many runs on one line.
+    began = time.process_time()
+    found = Scanner(compile_rules()).spans(text.encode())
+    assert time.process_time() - began < 20
+    assert [(a, b) for a, b, _ in found] == [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
+
+
 def test_secrets_are_masked(spark, odd_docs):
     # A made-up credential.
     docs = spark.createDataFrame([(1, "é password: abcdef12 end", 0), (2, None, 0), (3, "plain", 0)], "doc_id long, text string, n_chars long")

@@ -16,7 +16,7 @@ from wortwerk.llm.tables import stored
 
 BLANKS = " \t\n\x0b\f\r"
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
-PLACE_BITS = 24      # of a window's sort key, for its place in the text; the rest is its hash
+PLACE_BITS = 24      # of a window's sort key, for its place in the text; the rest is its hash. Longer texts sort both apart
 LEAST_WORDS = 50
 MOST_REPEATED = 50   # percent of the words in repeated windows
 KEEP_FROM = 0.5
@@ -37,7 +37,14 @@ def _from(array: Column, start: int) -> Column:
     return F.slice(array, F.lit(start), F.size(array))
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
+def _repeated_windows(words: Column, hashes: Column, places: Column) -> Column:
+    """Places of the windows that equal another one, from the hashes and places of all windows in order of the hashes."""
+    neighbours = F.filter(_zip(hashes, _from(hashes, 2), places, _from(places, 2)), lambda k: k["c0"] == k["c1"])
+    equal = F.filter(neighbours, lambda k: F.slice(words, k["c2"] + 1, F.lit(3)) == F.slice(words, k["c3"] + 1, F.lit(3)))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(equal, lambda k: F.array(k["c2"], k["c3"])))))
+
+
+def text_measures(docs: DataFrame, place_bits: int = PLACE_BITS) -> DataFrame:
     """Add the counts that the rules use; null texts count as empty.
 
     n_words; word_chars, the characters in words; n_symbols; n_dup_lines, lines with a word that equal an earlier
@@ -45,13 +52,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
     n_shouts, runs of three or more capitals; n_stops, full stops.
 
     A window's sort key holds its hash and its place, so sorting numbers brings equal windows side by side; the words
-    of neighbours are then compared.
+    of neighbours are then compared. Texts of more words than ``place_bits`` can number sort pairs of both instead,
+    which is slower and gives the same counts.
     """
     text, words, keys = F.col("qr_text"), F.col("qr_words"), F.col("qr_keys")
-    place = F.lit((1 << PLACE_BITS) - 1)
+    place = F.lit((1 << place_bits) - 1)
+    is_long, pairs_of = F.size("qr_words") > (1 << place_bits), F.col("qr_pairs")
     windows = F.slice(_zip(words, _from(words, 2), _from(words, 3)), F.lit(1),
                       F.greatest(F.size(words) - 2, F.lit(0)))
-    key = F.transform(windows, lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(i))
+    key = F.transform(windows, lambda w, i: F.xxhash64(w).bitwiseAND(F.lit(-1 << place_bits)).bitwiseOR(i))
+    hashed = F.transform(windows, lambda w, i: F.struct(F.xxhash64(w).alias("hash"), i.alias("place")))
     close = F.filter(_zip(keys, _from(keys, 2)), lambda k: k["c0"].bitwiseXOR(k["c1"]) <= place)
     close = F.filter(close, lambda k: k["c0"].bitwiseXOR(k["c1"]) >= 0)
     pairs = F.transform(close, lambda k: F.struct(*(k[c].bitwiseAND(place).cast("int").alias(c) for c in ("c0", "c1"))))
@@ -62,8 +72,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (a["n"] + F.least(i - a["last"], F.lit(3))).alias("n"), i.alias("last")), lambda a: a["n"])
     return (docs.withColumn("qr_text", F.btrim(F.coalesce("text", F.lit("")), F.lit(BLANKS)))
             .withColumn("qr_words", F.when(text != "", F.split(text, BETWEEN_WORDS)).otherwise(F.array().cast("array<string>")))
-            .withColumn("qr_keys", F.sort_array(key))
-            .withColumn("qr_twice", twice)
+            .withColumn("qr_keys", F.when(~is_long, F.sort_array(key)))
+            .withColumn("qr_pairs", F.when(is_long, F.sort_array(hashed)))
+            .withColumn("qr_twice", F.when(is_long, _repeated_windows(words, pairs_of["hash"], pairs_of["place"])).otherwise(twice))
             .withColumn("qr_lines", F.filter(F.split(F.coalesce("text", F.lit("")), "\n"),
                                              lambda line: F.btrim(line, F.lit(BLANKS)) != ""))
             .select(*docs.columns,
