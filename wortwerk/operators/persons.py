@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wortwerk.functions.text import clean_text
 from wortwerk.operators.common import broadcast_if_small
-from wortwerk.operators.corpus import TOKEN_KEY, document_dates
+from wortwerk.operators.corpus import SENTENCE_KEY, TOKEN_KEY, document_dates
 
 GENDERS = ("feminine", "masculine")
 
@@ -48,3 +48,15 @@ def person_attributes(nouns: DataFrame, tokens: DataFrame) -> DataFrame:
     totals = mentions.agg(*(of[g].alias(f"all_{g}") for g in GENDERS))
     rates = [F.when(F.col(f"all_{g}") > 0, F.col(g) * 1000 / F.col(f"all_{g}")).otherwise(0.0).alias(f"{g}_rate") for g in GENDERS]
     return counts.join(F.broadcast(totals)).select("attribute", *GENDERS, *rates)
+
+
+def labelled_sentences(nouns: DataFrame, tokens: DataFrame) -> DataFrame:
+    """(doc_id, sent_id, words, labels) of each sentence with a person noun; a label is 1 for such a noun, else 0.
+
+    Words are in NFC and trimmed, in reading order, punctuation included. A word left empty keeps its place.
+    """
+    found = person_tokens(nouns, tokens).groupBy(*SENTENCE_KEY).agg(F.collect_set("tok_idx").alias("places"))
+    token = F.struct("tok_idx", clean_text("word").alias("word"), F.array_contains("places", F.col("tok_idx")).cast("int").alias("label"))
+    sentences = (tokens.join(found, SENTENCE_KEY).select(*SENTENCE_KEY, token.alias("token"))
+                 .groupBy(*SENTENCE_KEY).agg(F.array_sort(F.collect_set("token")).alias("tokens")))
+    return sentences.select(*SENTENCE_KEY, F.col("tokens.word").alias("words"), F.col("tokens.label").alias("labels"))

@@ -148,3 +148,12 @@ def word_surges(index: DataFrame, earlier_weeks: int = 4, least: float = 10.83)
             .join(F.broadcast(totals), "week").where(d > 0).where(a / c > b / d)
             .withColumn("log_likelihood", log_likelihood(a, b, c, d)).where(F.col("log_likelihood") >= least)
             .select("week", "word", "freq", "earlier_freq", "log_likelihood"))
+
+
+def explain_plan(found: DataFrame) -> DataFrame:
+    """(line, text): the physical plan of a query, its tree of steps first and the details of each step after it.
+
+    A step reads from the ones below it, so conditions that are applied early stand below the aggregation's exchange.
+    """
+    plan = found.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {found}", found=found)
+    return plan.select(F.posexplode(F.split("plan", "\n")).alias("line", "text"))

@@ -331,3 +331,29 @@ def slice_keywords(freqs: DataFrame, least: float = 10.83) -> DataFrame:
             .where((d > 0) & (a / c > b / d)).withColumn("log_likelihood", log_likelihood(a, b, c, d))
             .where(F.col("log_likelihood") >= least)
             .select("slicing", "slice", "word", "freq", "rest_freq", "log_likelihood"))
+
+
+def slice_distances(freqs: DataFrame) -> DataFrame:
+    """Jensen-Shannon divergence between the vocabularies of any two slices of a slicing, and their shared words.
+
+    A word found in one slice only adds half its share, so the sum over shared words is enough: the divergence is 1 less
+    what they have in common. A word's pairs of slices are added up before the shuffle, to one row per pair and task.
+    """
+    words = freqs.groupBy("slicing", "slice", "word").agg(F.sum("freq").alias("freq"))
+    # One row per slice: a bounded broadcast, and a bounded table of pairs.
+    sizes = freqs.groupBy("slicing", "slice").agg(F.sum("freq").alias("size"))
+    share = F.struct("slice", (F.col("freq") / F.col("size")).alias("share"))
+    shares = (words.join(F.broadcast(sizes), ["slicing", "slice"]).groupBy("slicing", "word")
+              .agg(F.array_sort(F.collect_list(share)).alias("in")).where(F.size("in") > 1))
+    pairs = (shares.select("slicing", "in", F.posexplode("in").alias("at", "a"))
+             .select("slicing", "a", F.explode(F.slice("in", F.col("at") + 2, F.size("in"))).alias("b")))
+    p, q = F.col("a.share"), F.col("b.share")
+    common = (p * F.log2((p + q) / p) + q * F.log2((p + q) / q)) / 2
+    shared = (pairs.groupBy("slicing", F.col("a.slice").alias("slice_a"), F.col("b.slice").alias("slice_b"))
+              .agg(F.count(F.lit(1)).alias("shared_words"), F.sum(common).alias("common")))
+    a, b = (sizes.select("slicing", F.col("slice").alias(name)) for name in ("slice_a", "slice_b"))
+    grid = a.join(b, "slicing").where("slice_a < slice_b")
+    divergence = F.greatest(F.lit(0.0), 1 - F.coalesce("common", F.lit(0.0)))
+    return (grid.join(shared, ["slicing", "slice_a", "slice_b"], "left")
+            .select("slicing", "slice_a", "slice_b", F.coalesce("shared_words", F.lit(0)).cast("long").alias("shared_words"),
+                    divergence.alias("divergence")))

@@ -17,6 +17,7 @@ from wortwerk.operators.patterns import Token, find_pattern
 from wortwerk.plans import derived
 from wortwerk.session import scratch_path
 from wortwerk.sources.delimited import write_delimited
+from wortwerk.sources.states import replace_table
 from wortwerk.sources.tables import read_table
 
 FEMININE_SOURCE = "elex"
@@ -172,6 +173,12 @@ def person_attributes(spark: SparkSession, base: str) -> DataFrame:
     return persons.person_attributes(_person_nouns(spark, base), read_table(spark, base, "corpus_tokens"))
 
 
+def annotate_person_nouns(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write every sentence that holds a person noun, with a label per word, as data to train a tagger on; return them."""
+    sentences = persons.labelled_sentences(_person_nouns(spark, base), read_table(spark, base, "corpus_tokens"))
+    return replace_table(sentences, out_dir or scratch_path(spark, "labelled_sentences"))
+
+
 def recognise_person_nouns(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Learn person nouns from one dictionary, save the model, and classify the nouns that only others hold."""
     path = model_path or scratch_path(spark, "person_nouns")

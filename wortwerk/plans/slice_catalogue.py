@@ -151,3 +151,8 @@ def slice_ngram_search(spark: SparkSession, base: str) -> DataFrame:
     chosen = slices.slice_corpus(tokens, meta, cat, ("audience",)).where(F.col("slice") == "jugend")
     sentences = dated_sentences(tokens.join(chosen, "doc_id", "left_semi"), meta)
     return search(ngram_index_from_sentences(sentences, (2,)), norms_from_sentences(sentences, (2,)), 2, SIMPLE_ITEMS)
+
+
+def slice_distances(spark: SparkSession, base: str) -> DataFrame:
+    """How far apart the vocabularies of any two slices lie, from the written frequency table."""
+    return slices.slice_distances(derived.frequencies(spark, base))

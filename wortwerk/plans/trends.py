@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from wortwerk.functions import dates
 from wortwerk.operators import corpus as corpus_ops
 from wortwerk.operators import ngrams, series
+from wortwerk.operators.phrases import recurring_phrases as find_recurring_phrases
 from wortwerk.operators.requests import answer_requests
-from wortwerk.operators.search import Layer, SearchItem, search, search_by_year, word_surges
+from wortwerk.operators.search import Layer, SearchItem, explain_plan, search, search_by_year, word_surges
 from wortwerk.plans import derived
 from wortwerk.sources.states import replace_table, replace_tables
 from wortwerk.sources.tables import read_table
@@ -185,3 +186,13 @@ def weekly_smoothed_trend(spark: SparkSession, base: str) -> DataFrame:
 def weekly_word_surges(spark: SparkSession, base: str) -> DataFrame:
     """Forms that suddenly gain ground, from the written index."""
     return word_surges(derived.ngram_index(spark, base))
+
+
+def explain_search_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The plan of the search for 'in', any token and a noun, to check what it reads and where its conditions apply."""
+    return explain_plan(search_advanced(spark, base))
+
+
+def recurring_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Word sequences that recur anywhere in the corpus, at their full length."""
+    return find_recurring_phrases(read_table(spark, base, "corpus_tokens"))
