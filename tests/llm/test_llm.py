@@ -17,10 +17,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wortwerk.llm import jobs
+from wortwerk.llm import jobs, line_quality
 from wortwerk.llm.byte_pairs import load_ranks, tokenizer
 from wortwerk.llm.chat_format import conversation_digests, escape, format_turns, unescape
 from wortwerk.llm.groups import components
+from wortwerk.llm.line_quality import fit_line_field, score_quality
 from wortwerk.llm.quality_rules import judge_quality, text_measures
 from wortwerk.llm.secret_scan import RULES, Scanner, compile_rules, mask_secrets, scan_secrets
 from wortwerk.llm.sentence_pieces import PieceCoder, Pieces, decode_pieces, encode_pieces, load_pieces
@@ -28,7 +29,6 @@ from wortwerk.llm.source_mix import mix_sources, repeated
 from wortwerk.llm.text_dedup import _link_across, aligned_similarity, drop_near_copies, labelled_shingles, link_texts, order_sketches
 from wortwerk.llm.token_counts import CountedText, TokenCounter, count_edited
 from wortwerk.llm.toxicity import ORDER, fit_toxicity, interpolate, score_toxicity, sequences, word_evidence
-from wortwerk.llm.line_quality import fit_line_field, score_quality
 from wortwerk.llm.vector_dedup import link_vectors
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
@@ -110,6 +110,20 @@ def test_edited_counts_equal_full_counts(ranks):
     assert counter.encoded < len(tree.text) / 4
 
 
+def test_growing_texts_are_not_encoded_again(ranks):
+    counter, encoding = TokenCounter(ranks), tokenizer(ranks)
+    tree = CountedText("", counter)
+    for word in words_of(2, 1500):
+        tree.replace(len(tree.text), len(tree.text), " " + word)
+    assert tree.n_tokens == len(encoding.encode_ordinary(tree.text))
+    assert counter.encoded < 1500 * 1000  # each time the last leaf, never the whole text
+    size = len(tree.text)
+    counter.encoded = 0
+    tree.replace(size // 2, size // 2, " new words" * 500)
+    tree.replace(size // 2 + 2500, size // 2 + 2501, "x")
+    assert tree.n_tokens == len(encoding.encode_ordinary(tree.text)) and counter.encoded < 7000
+
+
 def test_counts_of_odd_rows(odd_docs, ranks):
     edited = odd_docs.withColumn("edits", F.expr("if(doc_id = 4, array(named_struct('start', 0, 'stop', 99, 'text', 'two words')), null)"))
     got = {r.doc_id: r for r in count_edited(edited, ranks).collect()}
@@ -118,6 +132,15 @@ def test_counts_of_odd_rows(odd_docs, ranks):
 
 # Quality, toxicity ----------------------------------------------------------------------------
 
+def test_line_scores_equal_features_times_weights(monkeypatch):
+    monkeypatch.setattr(line_quality, "AT_ONCE", 3)
+    texts = pa.array(["one line", None, "", "a\nb\n\nA LONGER LINE!\n", "\n", "b\nb\n" * 4])
+    features, _, lines = line_quality.line_features(texts)
+    own, _, _ = line_quality.line_makeup(texts)
+    weights = np.random.default_rng(5).normal(size=features.shape[1])
+    assert len(own) == 14 and np.allclose(line_quality.line_scores(own, lines, weights), features @ weights)
+
+
 @pytest.mark.parametrize("place_bits", [24, 3])
 def test_measures_equal_plain_counts(spark, place_bits):
     texts = [*ODD_TEXTS, " ".join(words_of(1, 30) * 2 + words_of(2, 40)), "# a | b\nx\n \nx\n" * 3]

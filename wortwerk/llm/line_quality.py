@@ -30,6 +30,8 @@ KINDS = {
     "blanks": b" \t\r",
     "others": bytes(range(128, 256)),
 }
+OWN = len(KINDS) * len(STEPS) + len(LENGTHS) + 1  # features of a line by itself
+AT_ONCE = 65_536  # lines whose features are turned into numbers at a time
 
 
 @dataclass
@@ -41,20 +43,20 @@ class LineField:
     scale: np.ndarray
 
 
-def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features and bytes of every line of every text, and the n + 1 offsets of the texts among the lines."""
+def line_makeup(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Yes/no features of every line by itself, its bytes, and the n + 1 offsets of the texts among the lines."""
     raw, offsets = joined_bytes(texts)
     breaks = np.flatnonzero(raw == 10) + 1
     starts = np.unique(np.concatenate((offsets[:-1][np.diff(offsets) > 0], breaks[breaks < len(raw)])))
     lines = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros((0, _width())), np.zeros(0), lines
+        return np.zeros((0, OWN), bool), np.zeros(0), lines
     sizes = np.diff(np.append(starts, len(raw)))
-    shares = []
-    for kind in KINDS.values():
+    own = np.empty((len(starts), OWN), bool)
+    for k, kind in enumerate(KINDS.values()):
         table = np.zeros(256, np.int32)
         table[list(kind)] = 1
-        shares.append(np.add.reduceat(table[raw], starts) / sizes)
+        own[:, k * len(STEPS):(k + 1) * len(STEPS)] = np.greater.outer(np.add.reduceat(table[raw], starts) / sizes, STEPS)
     codes = mix(np.arange(2, 258, dtype=np.uint64))
     codes[10] = 0
     begins, _, hashes, _ = word_spans(raw, offsets, codes)
@@ -62,17 +64,37 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys[np.searchsorted(starts, begins, "right") - 1] = hashes
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(lines))
     _, first, index = np.unique(mix(keys + doc.astype(np.uint64)), return_index=True, return_inverse=True)
-    repeated = (first[index] != np.arange(len(starts))) & (keys != 0)
-    own = np.hstack([np.greater.outer(s, STEPS) for s in shares] + [np.greater.outer(sizes, LENGTHS), repeated[:, None]])
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    same = doc[1:] == doc[:-1]
+    own[:, -1 - len(LENGTHS):-1] = np.greater.outer(sizes, LENGTHS)
+    own[:, -1] = (first[index] != np.arange(len(starts))) & (keys != 0)
+    return own, sizes.astype(np.float64), lines
+
+
+def _inner(lines: np.ndarray) -> np.ndarray:
+    """Whether each line follows another one of its text."""
+    follows = np.ones(lines[-1], bool)
+    follows[lines[:-1][np.diff(lines) > 0]] = False
+    return follows[1:]
+
+
+def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``line_makeup`` with the features of the lines before and after each line, and a constant."""
+    own, sizes, lines = line_makeup(texts)
+    before, after, same = np.zeros_like(own), np.zeros_like(own), _inner(lines)
     before[1:][same], after[:-1][same] = own[:-1][same], own[1:][same]
-    constant = np.ones((len(own), 1))
-    return np.hstack((own, before, after, constant)).astype(np.float32), sizes.astype(np.float64), lines
+    return np.hstack((own, before, after, np.ones((len(own), 1), bool))).astype(np.float32), sizes, lines
+
+
+def line_scores(own: np.ndarray, lines: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The features of ``line_features`` times their weights, without laying out those of neighbouring lines."""
+    parts = np.concatenate([own[k:k + AT_ONCE] @ weights[:-1].reshape(3, OWN).T for k in range(0, len(own), AT_ONCE)])
+    score, same = parts[:, 0] + weights[-1], _inner(lines)
+    score[1:][same] += parts[:-1, 1][same]
+    score[:-1][same] += parts[1:, 2][same]
+    return score
 
 
 def _width() -> int:
-    return 3 * (len(KINDS) * len(STEPS) + len(LENGTHS) + 1) + 1
+    return 3 * OWN + 1
 
 
 def marginals(bad: np.ndarray, pair: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +147,8 @@ def fit_field(features: np.ndarray, bad: np.ndarray, lines: np.ndarray, rounds:
 
 def bad_share(field: LineField, texts: pa.Array) -> np.ndarray:
     """Per text, the length-weighted mean probability of a bad line; 1 for texts without any line."""
-    features, sizes, lines = line_features(texts)
-    bad, _ = marginals(features @ field.line, field.pair, lines) if len(features) else (np.zeros(0), None)
+    own, sizes, lines = line_makeup(texts)
+    bad, _ = marginals(line_scores(own, lines, field.line), field.pair, lines) if len(own) else (np.zeros(0), None)
     parts = np.concatenate(([0.0], np.cumsum(bad * sizes)))
     total = np.concatenate(([0.0], np.cumsum(sizes)))
     weight = total[lines[1:]] - total[lines[:-1]]

@@ -85,8 +85,8 @@ def mix_sources(docs: DataFrame, weights=cyclic_weights, most: int = MOST_REPEAT
     """All rows of ``docs`` with mix_size, mix_source_size, mix_target and mix_repeats.
 
     ``weights`` maps one row per source (source, source_size) to the same rows with a positive weight. A source
-    misses its target by half a document at most. Null is a source of its own, a null
-    text has size 0, equal rows are taken alike, and empty tables stay empty. Reruns choose the same documents.
+    misses its target by half a document at most. Null is a source of its own and a null text has size 0. Rows equal in
+    doc_id and text are taken alike, so together they count as one document there, and empty tables stay empty. Reruns choose the same documents.
     """
     keyed = (docs.withColumn("mix_size", word_count(F.col("text")))
              .withColumn("mix_hash", F.xxhash64("doc_id", "text")))

@@ -17,6 +17,7 @@ from wortwerk.llm.byte_pairs import PATTERN, encode_text, tokenizer
 from wortwerk.llm.text_arrays import small_batches
 
 RUN = 16      # pre-tokens under one leaf
+MOST = 4      # a leaf that an edit fills with more than so many runs is split
 CONTEXT = 3   # characters after a pre-token that can decide where it ends
 CACHED_PRE_TOKENS = 200_000
 
@@ -42,11 +43,18 @@ class CountedText:
         self.text, self.counter = text, counter
         words = counter.find.findall(text)
         counter.encoded += len(text)
-        runs = [words[k:k + RUN] for k in range(0, len(words), RUN)] or [[]]
-        self.leaves = 1 << (len(runs) - 1).bit_length()
+        self._build(self._runs(words))
+
+    def _runs(self, words: list[str]) -> list[tuple[int, int]]:
+        """Characters and tokens of each leaf that the pre-tokens fill."""
+        runs = (words[k:k + RUN] for k in range(0, len(words), RUN))
+        return [(sum(map(len, run)), sum(map(self.counter.count, run))) for run in runs]
+
+    def _build(self, runs: list[tuple[int, int]]) -> None:
+        self.leaves = 1 << max(len(runs) - 1, 0).bit_length()
         self.chars, self.sums = [0] * (2 * self.leaves), [0] * (2 * self.leaves)
-        for k, run in enumerate(runs, self.leaves):
-            self.chars[k], self.sums[k] = sum(map(len, run)), sum(map(counter.count, run))
+        for k, (chars, tokens) in enumerate(runs, self.leaves):
+            self.chars[k], self.sums[k] = chars, tokens
         for k in range(self.leaves - 1, 0, -1):
             self._add_up(k)
 
@@ -78,7 +86,8 @@ class CountedText:
         """Replace the characters from ``start`` up to ``stop``.
 
         The leaf of the last pre-token that the edit could change is where encoding starts; it ends at the first old
-        leaf border after the edit at which a new pre-token ends too.
+        leaf border after the edit at which a new pre-token ends too. Much new text gets leaves of its own, for which
+        the sums of all leaves are laid out anew but no other text is encoded.
         """
         size = len(self.text)
         start, stop = min(max(start, 0), size), min(max(stop, start, 0), size)
@@ -99,6 +108,11 @@ class CountedText:
             if at == end + shift and end >= stop:
                 break
         self.counter.encoded += at - begin
+        if len(words) > MOST * RUN:
+            before, after = ([(self.chars[k], self.sums[k]) for k in leaves if self.chars[k]]
+                             for leaves in (range(self.leaves, first), range(last + 1, 2 * self.leaves)))
+            self._build(before + self._runs(words) + after)
+            return
         for leaf in range(first + 1, last + 1):
             if self.chars[leaf]:
                 self._set(leaf, 0, 0)
