@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from wortwerk.operators import ngrams
+from wortwerk.operators import ngrams, slices
 
 TOKENS = "doc_id long, sent_id int, tok_idx int, word string, lemma string, pos string"
 META = "doc_id long, corpus string, url string, title string, pub_date date, ingested_at timestamp"
@@ -42,3 +42,23 @@ def test_crowded_days_give_the_same_index(corpus, monkeypatch):
     assert rows() == whole
     monkeypatch.setattr(ngrams, "MOST_DATES", 0)
     assert rows() == whole
+
+
+def shuffles_of_ngrams(found: str) -> list[str]:
+    return [x for x in found.splitlines() if "Exchange hashpartitioning" in x and ("ngram#" in x or "words#" in x)]
+
+
+def test_slices_count_ngrams_after_one_shuffle_of_windows(spark, corpus):
+    catalogue = spark.createDataFrame([("p", "u", "all", "AT", "W", "x"), ("q", "u", "young", "DE", "B", "x")],
+                                      "corpus string, url string, audience string, country string, city string, pub_form string")
+    counted = slices.build_ngrams(*corpus, catalogue)
+    assert not shuffles_of_ngrams(plan(counted))
+    tokens = {(doc, sent, at): word for doc, sent, at, word, *_ in corpus[0].collect()}
+    expected = {}
+    for doc, sent, at in tokens:
+        for n in (3, 5, 7):
+            words = [tokens.get((doc, sent, at + k)) for k in range(n)]
+            if None not in words:
+                expected[n, " ".join(words)] = expected.get((n, " ".join(words)), 0) + 1
+    whole = counted.where("slicing = 'all'").collect()
+    assert len(whole) == len(expected) and {(r["n"], r["ngram"]): r["freq"] for r in whole} == expected
