@@ -8,6 +8,7 @@ import random
 import pytest
 
 from wortwerk.operators import ngrams, slices
+from wortwerk.plans import maintenance
 
 TOKENS = "doc_id long, sent_id int, tok_idx int, word string, lemma string, pos string"
 META = "doc_id long, corpus string, url string, title string, pub_date date, ingested_at timestamp"
@@ -62,3 +63,12 @@ def test_slices_count_ngrams_after_one_shuffle_of_windows(spark, corpus):
                 expected[n, " ".join(words)] = expected.get((n, " ".join(words)), 0) + 1
     whole = counted.where("slicing = 'all'").collect()
     assert len(whole) == len(expected) and {(r["n"], r["ngram"]): r["freq"] for r in whole} == expected
+
+
+def test_changes_count_ngrams_where_the_sentences_of_a_date_are(spark, corpus, monkeypatch):
+    changes = corpus[1].selectExpr("doc_id", "date'2024-01-01' AS day", "CAST(NULL AS date) AS old_date", "pub_date AS new_date")
+    found = maintenance.ngram_delta(corpus[0], changes)
+    assert not shuffles_of_ngrams(plan(found))
+    whole = sorted(map(repr, maintenance.add_up(found).collect()))
+    monkeypatch.setattr(maintenance, "DAY_DOCUMENTS", 2)
+    assert sorted(map(repr, maintenance.add_up(maintenance.ngram_delta(corpus[0], changes)).collect())) == whole
