@@ -72,3 +72,8 @@ def test_changes_count_ngrams_where_the_sentences_of_a_date_are(spark, corpus, m
     whole = sorted(map(repr, maintenance.add_up(found).collect()))
     monkeypatch.setattr(maintenance, "DAY_DOCUMENTS", 2)
     assert sorted(map(repr, maintenance.add_up(maintenance.ngram_delta(corpus[0], changes)).collect())) == whole
+
+
+def test_form_lookup_shuffles_counted_readings(corpus):
+    found = plan(ngrams.build_form_lookup(*corpus))
+    assert "partial_sum(c#" in found
