@@ -1,6 +1,7 @@
 """Streaming daily word counts kept current as document metadata arrives.
 
-The metadata table is read as a stream. Each micro-batch is merged into a
+The metadata table is read as a stream. Each micro-batch takes all files that
+have arrived, since it reads the token table once, and is merged into a
 document table (latest version per document); documents whose effective
 date changed move their unigram counts from the old date to the new one, so a
 late or re-ingested document is never counted twice and never dropped. A batch
@@ -54,7 +55,7 @@ def start_daily_word_counts(spark: SparkSession, base: str, out_dir: str, availa
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         docs.merge(batch, count)
 
-    stream = read_stream_table(spark, base, "text_meta", max_files=1)
+    stream = read_stream_table(spark, base, "text_meta")
     writer = (stream.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", f"{out}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
