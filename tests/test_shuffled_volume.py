@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import random
 
 import pytest
 
 from wortwerk.operators import ngrams, slices
+from wortwerk.operators.corpus import load_corpus
 from wortwerk.plans import maintenance
 
 TOKENS = "doc_id long, sent_id int, tok_idx int, word string, lemma string, pos string"
@@ -74,6 +76,29 @@ def test_changes_count_ngrams_where_the_sentences_of_a_date_are(spark, corpus, m
     assert sorted(map(repr, maintenance.add_up(maintenance.ngram_delta(corpus[0], changes)).collect())) == whole
 
 
+CATALOGUE = "corpus string, url string, audience string, country string, city string, pub_form string"
+
+
+@pytest.fixture(scope="module")
+def catalogue(spark):
+    return spark.createDataFrame([("p", "u", "all", "AT", "W", "x"), ("q", "u", "young", "DE", "B", "x")], CATALOGUE)
+
+
+def shuffles(found: str, *columns: str) -> list[str]:
+    return [x for x in found.splitlines() if "Exchange hashpartitioning" in x and all(f"{c}#" in x for c in columns)]
+
+
+def test_clean_tokens_stay_where_their_sentences_are(spark, corpus):
+    texts = spark.createDataFrame([(1, 1, "Ab cd")], "doc_id long, sent_id int, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loaded = load_corpus(corpus[0], texts)
+        assert not shuffles(plan(loaded), "tok_idx") and "SortMergeJoin" in plan(loaded)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert loaded.count() == corpus[0].distinct().count()
+
+
 def test_form_lookup_shuffles_counted_readings(corpus):
     found = plan(ngrams.build_form_lookup(*corpus))
     assert "partial_sum(c#" in found
