@@ -99,6 +99,11 @@ def test_clean_tokens_stay_where_their_sentences_are(spark, corpus):
     assert loaded.count() == corpus[0].distinct().count()
 
 
+def test_form_lookup_brings_readings_together_once(corpus):
+    found = plan(ngrams.build_form_lookup(*corpus))
+    assert len(shuffles(found, "word")) == 2 and not shuffles(found, "tok_idx")
+
+
 def test_form_lookup_shuffles_counted_readings(corpus):
     found = plan(ngrams.build_form_lookup(*corpus))
     assert "partial_sum(c#" in found
