@@ -88,6 +88,11 @@ def shuffles(found: str, *columns: str) -> list[str]:
     return [x for x in found.splitlines() if "Exchange hashpartitioning" in x and all(f"{c}#" in x for c in columns)]
 
 
+def test_frequencies_are_rolled_up_where_the_counts_of_a_word_are(corpus, catalogue):
+    found = plan(slices.build_frequencies(*corpus, catalogue))
+    assert not shuffles(found, "_groupingexpression", "word") and not shuffles(found, "tok_idx")
+
+
 def test_clean_tokens_stay_where_their_sentences_are(spark, corpus):
     texts = spark.createDataFrame([(1, 1, "Ab cd")], "doc_id long, sent_id int, text string")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

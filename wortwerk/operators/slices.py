@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wortwerk.functions.stats import log_likelihood, poisson_significance
 from wortwerk.operators.common import top_k_per_group
-from wortwerk.operators.corpus import SENTENCE_KEY, TOKEN_KEY, latest_meta, sentence_arrays
+from wortwerk.operators.corpus import MOST_DATES, SENTENCE_KEY, TOKEN_KEY, distinct_tokens, latest_meta, sentence_arrays
 from wortwerk.functions.text import clean_text, trim_space
 
 SLICINGS = ("all", "corpus", "audience", "country", "time", "time_corpus")
@@ -32,13 +32,16 @@ def document_cells(tokens: DataFrame, meta: DataFrame) -> DataFrame:
     empty or missing) and the time label (year, or '1' when undated or
     without metadata).
     """
-    docs = tokens.select("doc_id").distinct()
-    latest = latest_meta(meta).select("doc_id", "corpus", "pub_date")
+    return _in_cells(tokens.select("doc_id").distinct(), meta)
+
+
+def _in_cells(rows: DataFrame, meta: DataFrame) -> DataFrame:
+    """Rows with the time label and corpus of their document, which are broadcast unless there are very many."""
+    latest = latest_meta(meta.select("doc_id", "corpus", "pub_date", "ingested_at"))
     corpus = trim_space(F.col("corpus"))
-    return (docs.join(latest, "doc_id", "left")
-            .select("doc_id",
-                    F.coalesce(F.date_format("pub_date", "yyyy"), F.lit(UNDATED)).alias("time"),
-                    F.when(corpus != "", corpus).alias("corpus")))
+    cells = latest.select("doc_id", F.date_format("pub_date", "yyyy").alias("time"), F.when(corpus != "", corpus).alias("corpus"))
+    return (rows.join(F.broadcast(cells) if meta.count() <= MOST_DATES else cells, "doc_id", "left")
+            .withColumn("time", F.coalesce("time", F.lit(UNDATED))))
 
 
 def _labels(catalogue: DataFrame, slicings: Sequence[str]) -> tuple[DataFrame, Column]:
@@ -123,16 +126,16 @@ def build_frequencies(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame,
 
     word and lemma are NFC and trimmed, case kept; nulls form their own group.
     rel_freq = freq / slice tokens * 1e6.
+
+    Tokens are counted as they are written and cleaned afterwards, once per distinct reading. The counts of a word are then
+    brought together once, so the slices, of which a reading has up to one per slicing and cell, are added up in place.
     """
-    cells = document_cells(tokens, meta)
-    toks = (tokens.dropDuplicates(TOKEN_KEY)
-            .select("doc_id", clean_text(F.col("word")).alias("word"),
-                    clean_text(F.col("lemma")).alias("lemma"), "pos"))
-    per_cell = (_with_cells(toks, cells)
+    per_cell = (_in_cells(distinct_tokens(tokens), meta)
                 .groupBy("time", "corpus", "word", "lemma", "pos").agg(F.count(F.lit(1)).alias("freq")))
-    rolled = roll_up(per_cell, catalogue, ["word", "lemma", "pos"], ["freq"], slicings)
+    clean = per_cell.select("time", "corpus", clean_text("word").alias("word"), clean_text("lemma").alias("lemma"), "pos", "freq")
+    rolled = roll_up(clean.repartition("word"), catalogue, ["word", "lemma", "pos"], ["freq"], slicings)
     # One total per slice: bounded by the number of slices.
-    totals = rolled.groupBy("slicing", "slice").agg(F.sum("freq").alias("_total"))
+    totals = roll_up(per_cell.groupBy("time", "corpus").agg(F.sum("freq").alias("_total")), catalogue, [], ["_total"], slicings)
     return (rolled.join(F.broadcast(totals), ["slicing", "slice"])
             .select("slicing", "slice", "word", "lemma", "pos", "freq",
                     (F.col("freq") / F.col("_total") * 1e6).cast("double").alias("rel_freq")))
