@@ -104,6 +104,21 @@ def test_clean_tokens_stay_where_their_sentences_are(spark, corpus):
     assert loaded.count() == corpus[0].distinct().count()
 
 
+def test_pairs_of_words_are_not_shuffled_before_they_are_counted(corpus, catalogue):
+    found = slices.build_cooccurrences(*corpus, catalogue, min_freq=2, min_sig=-1e9)
+    assert not shuffles(plan(found), "form", "other")
+    sentences = {}
+    for doc, sent, _, word, *_ in corpus[0].collect():
+        sentences.setdefault((doc, sent), set()).add(word)
+    together = {}
+    for words in sentences.values():
+        for pair in itertools.combinations(sorted(words), 2):
+            together[pair] = together.get(pair, 0) + 1
+    holding = {w: sum(w in s for s in sentences.values()) for w in set().union(*sentences.values())}
+    expected = {p: k for p, k in together.items() if k >= 2 and k > holding[p[0]] * holding[p[1]] / len(sentences)}
+    assert {(r["word"], r["partner"]): r["freq"] for r in found.where("slicing = 'all'").collect()} == expected
+
+
 def test_form_lookup_brings_readings_together_once(corpus):
     found = plan(ngrams.build_form_lookup(*corpus))
     assert len(shuffles(found, "word")) == 2 and not shuffles(found, "tok_idx")

@@ -23,6 +23,7 @@ from wortwerk.functions.text import clean_text, trim_space
 
 SLICINGS = ("all", "corpus", "audience", "country", "time", "time_corpus")
 UNDATED = "1"
+TASK_TOKENS = 100_000       # tokens whose pairs one task counts, so that they fit its memory
 
 
 def document_cells(tokens: DataFrame, meta: DataFrame) -> DataFrame:
@@ -190,8 +191,10 @@ def build_cooccurrences(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame
 
     Forms found in fewer than ``min_freq`` sentences of the whole corpus can
     never reach k >= min_freq in any slice (k <= min(a, b)), so they are dropped
-    before pairing; this is exact. Pair counts are pre-aggregated per cell
-    before they are rolled up.
+    before pairing; this is exact. Pairs themselves aren't shuffled: each form is
+    sent once per sentence, with the more frequent forms beside it, and its pairs
+    are counted and rolled up where it lands. Very frequent forms have few forms
+    above them, so none gathers more than its share of the pairs.
     """
     cells = document_cells(tokens, meta)
     # A sentence's set of forms is the same with or without the twice-delivered
@@ -207,34 +210,33 @@ def build_cooccurrences(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame
     form_cell = (sent_forms.select("time", "corpus", F.explode("forms").alias("form"))
                  .groupBy("time", "corpus", "form").agg(F.count(F.lit(1)).alias("df")))
     form_slice = roll_up(form_cell, catalogue, ["form"], ["df"], slicings)
-    frequent = (form_cell.groupBy("form").agg(F.sum("df").alias("df_all"))
-                .where(F.col("df_all") >= min_freq).select("form"))
-
+    frequent = form_cell.groupBy("form").agg(F.sum("df").alias("df_all")).where(F.col("df_all") >= min_freq)
+    by_frequency = F.array_sort(F.collect_list(F.struct("df_all", "form")))
     kept = (sent_forms.select(*SENTENCE_KEY, "time", "corpus", F.explode("forms").alias("form"))
-            .join(frequent, "form", "left_semi")
-            .groupBy(*SENTENCE_KEY, "time", "corpus")
-            .agg(F.array_sort(F.collect_list("form")).alias("f"))
-            .where(F.size("f") >= 2))
-    # Every unordered pair of a sentence once, x < y in binary order: each form is
-    # paired with the forms after it in the sorted array (two plain explodes).
-    firsts = kept.select("time", "corpus", "f", F.posexplode("f").alias("i", "word"))
-    pairs = firsts.select("time", "corpus", "word",
-                          F.explode(F.slice("f", F.col("i") + 2, F.size("f") - F.col("i") - 1)).alias("partner"))
-    pair_cell = pairs.groupBy("time", "corpus", "word", "partner").agg(F.count(F.lit(1)).alias("k"))
-    pair_slice = roll_up(pair_cell, catalogue, ["word", "partner"], ["k"], slicings)
-
-    return _significant(pair_slice, form_slice, n_slice, min_freq, min_sig)
-
-
-def _significant(pairs: DataFrame, forms: DataFrame, totals: DataFrame, min_freq: int, min_sig: float) -> DataFrame:
-    """Pairs (slicing, slice, word, partner, k) that share sentences significantly often."""
-    a = forms.select("slicing", "slice", F.col("form").alias("word"), F.col("df").alias("a"))
-    b = forms.select("slicing", "slice", F.col("form").alias("partner"), F.col("df").alias("b"))
+            .join(frequent, "form")
+            .groupBy(*SENTENCE_KEY, "time", "corpus").agg(by_frequency.alias("f"))
+            .select("time", "corpus", F.col("f.form").alias("f")))
+    # Each form with itself and the more frequent forms of its sentence: every pair once, at its rarer form.
+    tasks = tokens.count() // TASK_TOKENS
+    more = [tasks] if tasks > int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    by_form = (kept.select("time", "corpus", "f", F.posexplode("f").alias("i", "form"))
+               .select("time", "corpus", "form", F.slice("f", F.col("i") + 1, F.size("f")).alias("others"))
+               .repartition(*more, "form"))
+    pair_cell = (by_form.select("time", "corpus", "form", F.explode("others").alias("other"))
+                 .groupBy("time", "corpus", "form", "other").agg(F.count(F.lit(1)).alias("k")))
+    pair_slice = roll_up(pair_cell, catalogue, ["form", "other"], ["k"], slicings).where(F.col("k") >= min_freq)
+    # A form shares as many sentences with itself as it occurs in.
+    alone = F.max(F.when(F.col("form") == F.col("other"), F.col("k"))).over(Window.partitionBy("slicing", "slice", "form"))
+    scored = (pair_slice.withColumn("a", alone).where(F.col("form") != F.col("other"))
+              .join(form_slice.select("slicing", "slice", F.col("form").alias("other"), F.col("df").alias("b")), ["slicing", "slice", "other"])
+              .withColumns({"word": F.least("form", "other"), "partner": F.greatest("form", "other")}))
+    return _significant(scored, n_slice, min_sig)
+
+
+def _significant(scored: DataFrame, totals: DataFrame, min_sig: float) -> DataFrame:
+    """Pairs (slicing, slice, word, partner, k, a, b) that share sentences significantly often."""
     # Totals have one row per slice: a bounded broadcast.
-    scored = (pairs.where(F.col("k") >= min_freq)
-              .join(a, ["slicing", "slice", "word"])
-              .join(b, ["slicing", "slice", "partner"])
-              .join(F.broadcast(totals), ["slicing", "slice"]))
+    scored = scored.join(F.broadcast(totals), ["slicing", "slice"])
     lam = F.col("a").cast("double") * F.col("b") / F.col("N")
     sig = poisson_significance(F.col("k"), F.col("a"), F.col("b"), F.col("N"))
     return (scored.where((F.col("N") > 1) & (F.col("k") > lam))
@@ -258,9 +260,11 @@ def query_collocates(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame, q
     partners = (sentences.select(*cell, F.explode("forms").alias("form"), F.array_contains("forms", query).alias("with_query"))
                 .groupBy(*cell, "form").agg(F.count(F.lit(1)).alias("df"), F.count_if("with_query").alias("k")))
     rolled = roll_up(partners, catalogue, ["form"], ["df", "k"], slicings)
-    pairs = rolled.where((F.col("k") > 0) & (F.col("form") != query)).select(
-        "slicing", "slice", F.lit(query).alias("word"), F.col("form").alias("partner"), "k")
-    return (_significant(pairs, rolled.drop("k"), roll_up(totals, catalogue, [], ["N"], slicings), min_freq, min_sig)
+    # One row per slice: a bounded broadcast.
+    of_query = F.broadcast(rolled.where(F.col("form") == query).select("slicing", "slice", F.col("df").alias("a")))
+    pairs = (rolled.where((F.col("k") >= min_freq) & (F.col("form") != query)).join(of_query, ["slicing", "slice"])
+             .select("slicing", "slice", F.lit(query).alias("word"), F.col("form").alias("partner"), "k", "a", F.col("df").alias("b")))
+    return (_significant(pairs, roll_up(totals, catalogue, [], ["N"], slicings), min_sig)
             .select("slice", "word", "partner", "freq", "significance"))
 
 
