@@ -9,7 +9,7 @@ import random
 import pytest
 
 from wortwerk.operators import ngrams, slices
-from wortwerk.operators.corpus import load_corpus
+from wortwerk.operators.corpus import load_corpus, tokens_once
 from wortwerk.plans import maintenance
 
 TOKENS = "doc_id long, sent_id int, tok_idx int, word string, lemma string, pos string"
@@ -127,3 +127,18 @@ def test_form_lookup_brings_readings_together_once(corpus):
 def test_form_lookup_shuffles_counted_readings(corpus):
     found = plan(ngrams.build_form_lookup(*corpus))
     assert "partial_sum(c#" in found
+
+
+def test_norms_count_tokens_where_they_are_read(spark):
+    places = [*range(70), 71, 130]
+    tokens = spark.createDataFrame([(1, 1, at, "ab", None, "NN") for at in places + places[60:]] + [(1, 2, 0, "ab", None, "NN")], TOKENS)
+    meta = spark.createDataFrame([(1, "p", "u", "t", datetime.date(2022, 5, 1), datetime.datetime(2024, 1, 1))], META)
+    norms = ngrams.build_norms(tokens, meta)
+    assert "collect_set" not in plan(norms)
+    assert {r["n"]: r["total"] for r in norms.collect()} == {1: 73, 2: 71, 3: 70}
+
+
+def test_only_documents_with_copies_are_shuffled_to_drop_them(corpus):
+    once = tokens_once(corpus[0])
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, corpus[0].distinct().collect()))
+    assert "LeftAnti" in plan(once)
