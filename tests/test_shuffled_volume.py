@@ -138,7 +138,7 @@ def test_norms_count_tokens_where_they_are_read(spark):
     assert {r["n"]: r["total"] for r in norms.collect()} == {1: 73, 2: 71, 3: 70}
 
 
-def test_only_documents_with_copies_are_shuffled_to_drop_them(corpus):
+def test_only_documents_with_copies_are_shuffled_to_drop_them(corpus, catalogue):
     once = tokens_once(corpus[0])
     assert sorted(map(repr, once.collect())) == sorted(map(repr, corpus[0].distinct().collect()))
-    assert "LeftAnti" in plan(once)
+    assert "LeftAnti" in plan(slices.build_frequencies(*corpus, catalogue))

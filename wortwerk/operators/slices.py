@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wortwerk.functions.stats import log_likelihood, poisson_significance
 from wortwerk.operators.common import top_k_per_group
-from wortwerk.operators.corpus import MOST_DATES, SENTENCE_KEY, TOKEN_KEY, distinct_tokens, latest_meta, sentence_arrays
+from wortwerk.operators.corpus import MOST_DATES, SENTENCE_KEY, TOKEN_KEY, latest_meta, sentence_arrays, tokens_once
 from wortwerk.functions.text import clean_text, trim_space
 
 SLICINGS = ("all", "corpus", "audience", "country", "time", "time_corpus")
@@ -131,7 +131,7 @@ def build_frequencies(tokens: DataFrame, meta: DataFrame, catalogue: DataFrame,
     Tokens are counted as they are written and cleaned afterwards, once per distinct reading. The counts of a word are then
     brought together once, so the slices, of which a reading has up to one per slicing and cell, are added up in place.
     """
-    per_cell = (_in_cells(distinct_tokens(tokens), meta)
+    per_cell = (_in_cells(tokens_once(tokens), meta)
                 .groupBy("time", "corpus", "word", "lemma", "pos").agg(F.count(F.lit(1)).alias("freq")))
     clean = per_cell.select("time", "corpus", clean_text("word").alias("word"), clean_text("lemma").alias("lemma"), "pos", "freq")
     rolled = roll_up(clean.repartition("word"), catalogue, ["word", "lemma", "pos"], ["freq"], slicings)
