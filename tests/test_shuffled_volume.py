@@ -142,3 +142,7 @@ def test_only_documents_with_copies_are_shuffled_to_drop_them(corpus, catalogue)
     once = tokens_once(corpus[0])
     assert sorted(map(repr, once.collect())) == sorted(map(repr, corpus[0].distinct().collect()))
     assert "LeftAnti" in plan(slices.build_frequencies(*corpus, catalogue))
+
+
+def test_form_lookup_leaves_tokens_where_they_are(corpus):
+    assert "LeftAnti" in plan(ngrams.build_form_lookup(*corpus))
