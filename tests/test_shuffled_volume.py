@@ -10,7 +10,7 @@ import pytest
 
 from wortwerk.operators import ngrams, slices
 from wortwerk.operators.corpus import load_corpus, tokens_once
-from wortwerk.plans import maintenance
+from wortwerk.plans import derived, maintenance
 
 TOKENS = "doc_id long, sent_id int, tok_idx int, word string, lemma string, pos string"
 META = "doc_id long, corpus string, url string, title string, pub_date date, ingested_at timestamp"
@@ -146,3 +146,12 @@ def test_only_documents_with_copies_are_shuffled_to_drop_them(corpus, catalogue)
 
 def test_form_lookup_leaves_tokens_where_they_are(corpus):
     assert "LeftAnti" in plan(ngrams.build_form_lookup(*corpus))
+
+
+def test_ngrams_of_slices_shuffle_forms_only(corpus, catalogue):
+    assert not [x for x in plan(slices.build_ngrams(*corpus, catalogue)).splitlines() if "collect_" in x and "lemma" in x]
+
+
+def test_stored_ngrams_hold_the_slicing_they_are_for(spark, sf0001):
+    stored = derived.slice_ngrams(spark, sf0001, 3, "country")
+    assert [r["slicing"] for r in stored.select("slicing").distinct().collect()] == ["country"]
