@@ -155,3 +155,10 @@ def test_ngrams_of_slices_shuffle_forms_only(corpus, catalogue):
 def test_stored_ngrams_hold_the_slicing_they_are_for(spark, sf0001):
     stored = derived.slice_ngrams(spark, sf0001, 3, "country")
     assert [r["slicing"] for r in stored.select("slicing").distinct().collect()] == ["country"]
+
+
+@pytest.mark.parametrize("compare", [slices.slice_keywords, slices.slice_distances])
+def test_slices_of_a_word_are_brought_together_once(spark, compare):
+    rows = [("time", "2020", "ab", "ab", "NN", 3), ("time", "2021", "ab", "ab", "NN", 1), ("time", "2021", "cd", "cd", "NN", 2)]
+    freqs = spark.createDataFrame(rows, "slicing string, slice string, word string, lemma string, pos string, freq long")
+    assert not shuffles(plan(compare(freqs)), "slice", "word")

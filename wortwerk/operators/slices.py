@@ -342,12 +342,18 @@ def collocate_cloud(collocates: DataFrame) -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_list("partner")), " ").alias("text")))
 
 
+def _words_in_slices(freqs: DataFrame) -> DataFrame:
+    """(slicing, slice, word, freq), with the slices of a word in one place, so that comparing them needs no further shuffle."""
+    return (freqs.select("slicing", "slice", "word", "freq").repartition("slicing", "word")
+            .groupBy("slicing", "slice", "word").agg(F.sum("freq").alias("freq")))
+
+
 def slice_keywords(freqs: DataFrame, least: float = 10.83) -> DataFrame:
     """Words significantly more frequent in a slice than in the other slices of its slicing, by log-likelihood.
 
     ``freqs`` is the frequency table; its rows are added up over lemma and tag. A slicing with one slice has no keywords.
     """
-    words = freqs.groupBy("slicing", "slice", "word").agg(F.sum("freq").alias("freq"))
+    words = _words_in_slices(freqs)
     # One row per slice: a bounded broadcast.
     sizes = freqs.groupBy("slicing", "slice").agg(F.sum("freq").alias("c"))
     sizes = sizes.withColumn("d", F.sum("c").over(Window.partitionBy("slicing")) - F.col("c"))
@@ -365,7 +371,7 @@ def slice_distances(freqs: DataFrame) -> DataFrame:
     A word found in one slice only adds half its share, so the sum over shared words is enough: the divergence is 1 less
     what they have in common. A word's pairs of slices are added up before the shuffle, to one row per pair and task.
     """
-    words = freqs.groupBy("slicing", "slice", "word").agg(F.sum("freq").alias("freq"))
+    words = _words_in_slices(freqs)
     # One row per slice: a bounded broadcast, and a bounded table of pairs.
     sizes = freqs.groupBy("slicing", "slice").agg(F.sum("freq").alias("size"))
     share = F.struct("slice", (F.col("freq") / F.col("size")).alias("share"))
